@@ -82,18 +82,18 @@ def location_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The location dimension."""
-    return star.dim_locations(_stg(spark, tables_dir), tables.zones(spark, tables_dir))
+    """The location dimension, stored as a table."""
+    return _stored(spark, "dim-locations", star.dim_locations(_stg(spark, tables_dir), tables.zones(spark, tables_dir)))
 
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The time dimension."""
-    return star.dim_time(_stg(spark, tables_dir))
+    """The time dimension, stored as a table."""
+    return _stored(spark, "dim-time", star.dim_time(_stg(spark, tables_dir)))
 
 
 def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The numbered trip fact."""
-    return star.fact_trips(_stg(spark, tables_dir))
+    """The numbered trip fact, stored as a table."""
+    return _stored(spark, "fact-trips", star.fact_trips(_stg(spark, tables_dir)))
 
 
 def fact_trips_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +102,16 @@ def fact_trips_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The zone lookup as stored."""
-    return star.load_zone_lookup(tables.zones(spark, tables_dir))
+    """The zone lookup stored as a table (replacing earlier contents) and read back."""
+    return _stored(spark, "taxi-zones", star.load_zone_lookup(tables.zones(spark, tables_dir)))
+
+
+def _stored(spark, name, df):
+    """Store a model under a fresh folder of the shared checkpoint folder and read it back."""
+    from tripstar.session import new_work_path
+    from tripstar.sources.sinks import materialize_table
+
+    return materialize_table(df, new_work_path(spark, name))
 
 
 def _zoned(spark, tables_dir):
@@ -224,8 +232,10 @@ def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily summary mart."""
-    return marts.daily_trip_summary(marts.trip_features(_mart_rows(spark, tables_dir)))
+    """The daily summary mart, stored as a table, sorted by day."""
+    summary = marts.daily_trip_summary(marts.trip_features(_mart_rows(spark, tables_dir)))
+    stored = _stored(spark, "daily-trip-summary", summary)
+    return stored.orderBy(stored["trip_date"].asc_nulls_last())
 
 
 # Data checks ----------------------------------------------------------------------------------
@@ -258,27 +268,27 @@ def check_pickup_loc_in_zones(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def check_location_id_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location ids repeated in the location dimension."""
-    return quality.check_unique(dim_locations(spark, tables_dir), "location_id")
+    return quality.check_unique(star.dim_locations(_stg(spark, tables_dir), tables.zones(spark, tables_dir)), "location_id")
 
 
 def check_location_id_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location dimension rows without an id."""
-    return quality.check_not_null(dim_locations(spark, tables_dir), "location_id")
+    return quality.check_not_null(star.dim_locations(_stg(spark, tables_dir), tables.zones(spark, tables_dir)), "location_id")
 
 
 def check_time_id_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timestamps repeated in the time dimension."""
-    return quality.check_unique(dim_time(spark, tables_dir), "time_id")
+    return quality.check_unique(star.dim_time(_stg(spark, tables_dir)), "time_id")
 
 
 def check_time_id_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time dimension rows without a timestamp."""
-    return quality.check_not_null(dim_time(spark, tables_dir), "time_id")
+    return quality.check_not_null(star.dim_time(_stg(spark, tables_dir)), "time_id")
 
 
 def check_trip_id_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows without a trip id."""
-    return quality.check_not_null(fact_trips(spark, tables_dir), "trip_id")
+    return quality.check_not_null(star.fact_trips(_stg(spark, tables_dir)), "trip_id")
 
 
 def check_trip_key_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,3 +336,49 @@ def changed_redelivered_trips(spark: SparkSession, tables_dir: str) -> DataFrame
 def shared_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone names shared by several ids."""
     return audit.shared_zone_names(tables.zones(spark, tables_dir))
+
+
+# Jobs that write tables ------------------------------------------------------------------------
+# These store their results under a fresh folder of the session's shared checkpoint folder and
+# return what they stored, read back.
+
+def trips_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips written as headerless CSV and loaded back by position with the trips types."""
+    from tripstar.session import new_work_path
+    from tripstar.sources.csv_exchange import csv_round_trip
+
+    return csv_round_trip(tables.trips(spark, tables_dir), new_work_path(spark, "trips-csv"))
+
+
+def fact_trips_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip fact grown in two runs: all trips first, then trips plus redeliveries, appending
+    only rows numbered above the stored maximum ``trip_id``."""
+    from tripstar.plans.incremental import grow_fact_trips
+    from tripstar.schema import TRIPS_COLUMNS
+    from tripstar.session import new_work_path
+
+    target = new_work_path(spark, "fact-incremental")
+    trips = tables.trips(spark, tables_dir)
+    grow_fact_trips(trips, target)
+    arrived = tables.redeliveries(spark, tables_dir).select(*TRIPS_COLUMNS)
+    grow_fact_trips(trips.unionByName(arrived), target)
+    return spark.read.parquet(target)
+
+
+def upsert_trips_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table with redeliveries merged by trip key, written to a staged copy."""
+    from tripstar.plans.incremental import merge_into_copy
+    from tripstar.session import new_work_path
+
+    from tripstar.sources.files import table_path
+
+    current = table_path(tables_dir, "trips")
+    return merge_into_copy(spark, current, tables.redeliveries(spark, tables_dir), new_work_path(spark, "trips-merged"))
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every warehouse model built from the trips and the lookup; one summary row per model."""
+    from tripstar.plans.warehouse import build_warehouse as build
+    from tripstar.session import new_work_path
+
+    return build(tables.trips(spark, tables_dir), tables.zones(spark, tables_dir), new_work_path(spark, "warehouse"))

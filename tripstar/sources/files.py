@@ -83,7 +83,8 @@ def scan_directory(spark: SparkSession, folder: str, schema: T.StructType = TRIP
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -92,13 +93,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the session's file system."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the ``*.parquet`` entries directly inside ``folder``, sorted by name."""
-    fs, jpath = _hadoop_fs(spark, folder)
+    fs, jpath = hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return []
     names = [status.getPath().getName() for status in fs.listStatus(jpath)]
