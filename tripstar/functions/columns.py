@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money and distances are summed exactly as decimals, then reported as doubles: double sums depend
-# on the order rows arrive in, decimal sums do not. Four places hold every stored cent value.
-EXACT_DECIMAL = "decimal(24,4)"
+# Money and distances are summed exactly, then reported as doubles: double sums depend on the
+# order rows arrive in, exact sums do not. Values are summed as whole numbers of 1/10,000 (every
+# stored cent value is such a number), which is exact and stays in fast 64-bit arithmetic.
+EXACT_SCALE = 10_000
 
 # Text that stands for a NULL part of a surrogate key.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
@@ -67,16 +68,26 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def exact_units(c) -> Column:
+    """A finite value as a whole number of 1/10,000 (NULL for NULL, NaN and infinities)."""
+    x = _col(c)
+    return F.when(_finite(x), F.rint(x * F.lit(float(EXACT_SCALE))).cast("long"))
+
+
+def from_units(units: Column) -> Column:
+    """A sum of 1/10,000 units as the nearest double."""
+    return units.cast("double") / F.lit(float(EXACT_SCALE))
+
+
 def exact_sum(c) -> Column:
-    """Aggregate: exact decimal sum of a double column, given as double.
+    """Aggregate: exact sum of a double column, given as double.
 
     A NaN or infinite input makes the plain IEEE sum the answer (NaN or an infinity), as it would be
     in any double arithmetic; otherwise the sum is exact and independent of row order.
     """
     x = _col(c)
     n_special = F.count_if(x.isNotNull() & ~_finite(x))
-    exact = F.sum(F.when(_finite(x), x).cast(EXACT_DECIMAL)).cast("double")
-    return F.when(n_special > 0, F.sum(x)).otherwise(exact)
+    return F.when(n_special > 0, F.sum(x)).otherwise(from_units(F.sum(exact_units(x))))
 
 
 def exact_mean(c) -> Column:

@@ -1,7 +1,8 @@
 """The three cleaning rule sets, as named boolean column expressions.
 
 Every rule is written so that a NULL or NaN operand breaks it and the result is never NULL:
-Spark orders NaN above every number, so ``NaN > 0`` alone would pass.
+Spark orders NaN above every number, so ``NaN > 0`` alone would pass. The rules are plain
+conjunctions of ``IS NOT NULL`` and comparisons, so Parquet scans receive them as pushed filters.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ def _number(name: str) -> Column:
 
 
 def _positive(name: str) -> Column:
-    return F.coalesce(_number(name) & (F.col(name) > 0), F.lit(False))
+    return _number(name) & (F.col(name) > 0)
 
 
 def _at_least(name: str, bound: float) -> Column:
-    return F.coalesce(_number(name) & (F.col(name) >= bound), F.lit(False))
+    return _number(name) & (F.col(name) >= bound)
 
 
 def _present(name: str) -> Column:

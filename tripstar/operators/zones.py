@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.columns import EXACT_DECIMAL, exact_sum
+from tripstar.functions.columns import exact_sum, exact_units, from_units
 
 
 def daily_zone_revenue(star: DataFrame) -> DataFrame:
@@ -21,9 +21,8 @@ def daily_zone_revenue(star: DataFrame) -> DataFrame:
 
 def _exact_window_mean(value: str, window) -> F.Column:
     x = F.col(value)
-    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    special = F.count_if(x.isNotNull() & ~finite).over(window)
-    total = F.sum(F.when(finite, x).cast(EXACT_DECIMAL)).over(window).cast("double")
+    special = F.count_if(x.isNotNull() & (F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))).over(window)
+    total = from_units(F.sum(exact_units(x)).over(window))
     exact = F.try_divide(total, F.count(x).over(window).cast("double"))
     return F.when(special > 0, F.avg(x).over(window)).otherwise(exact)
 
