@@ -74,13 +74,43 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def scan_directory(spark: SparkSession, folder: str, schema: T.StructType = TRIPS_SCHEMA) -> DataFrame:
-    """Every ``*.parquet`` file directly inside ``folder`` (not recursive); other files are skipped."""
-    return (
-        spark.read.schema(schema)
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "false")
-        .parquet(folder)
-    )
+    """Every ``*.parquet`` file directly inside ``folder`` (not recursive); other files are skipped.
+
+    Files may store a column with different physical types (a count as int64 in one month and as
+    double in the next). Files are grouped by their stored schema, each group is read with its own
+    types and cast to ``schema``, and the groups are unioned, so no file is re-typed silently and no
+    file fails the read. With uniform files this is a single scan.
+    """
+    names = list_parquet_files(spark, folder)
+    if not names:
+        raise FileNotFoundError(f"no .parquet file in {folder}")
+    base = folder.rstrip("/")
+    groups: dict[str, list[str]] = {}
+    stored: dict[str, T.StructType] = {}
+    wanted = {f.name for f in schema.fields}
+    for name in names:
+        path = f"{base}/{name}"
+        file_schema = spark.read.parquet(path).schema
+        kept = T.StructType([f for f in file_schema.fields if f.name in wanted])
+        key = kept.simpleString()
+        groups.setdefault(key, []).append(path)
+        stored[key] = kept
+    parts = []
+    for key, paths in groups.items():
+        df = spark.read.schema(stored[key]).parquet(*paths)
+        present = {f.name for f in stored[key].fields}
+        parts.append(
+            df.select(
+                [
+                    (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in schema.fields
+                ]
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def hadoop_fs(spark: SparkSession, path: str):
