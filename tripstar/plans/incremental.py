@@ -41,7 +41,7 @@ def grow_fact_trips(trips: DataFrame, target: str) -> int:
 
 def _with_redelivered_at(df: DataFrame) -> DataFrame:
     if "redelivered_at" in df.columns:
-        return df.select(*TRIPS_COLUMNS, "redelivered_at")
+        return df.select(*TRIPS_COLUMNS, F.col("redelivered_at").cast("timestamp_ntz").alias("redelivered_at"))
     return df.select(*TRIPS_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("redelivered_at"))
 
 
