@@ -128,28 +128,36 @@ def fact_trips_keyed(clean: DataFrame) -> DataFrame:
     )
 
 
-def trips_with_zone(stg: DataFrame, dim_locations_table: DataFrame) -> DataFrame:
-    """Each valid trip joined on its pickup id to the location dimension.
+def _pickup_zone_join(stg: DataFrame, locations: DataFrame) -> DataFrame:
+    # Every non-NULL pickup id of ``stg`` is in the location dimension built from ``stg``, so a left
+    # join to either the dimension or the lookup itself gives the same rows: unknown ids keep NULL
+    # attributes and an id stored twice matches twice. Joining the lookup directly spares a second
+    # scan of the trips (the one that would collect the dimension's ids).
+    dim = broadcast_if_small(locations.select("location_id", "borough", "zone", "service_zone"))
+    rows = stg.where(F.col("pickup_loc_id").isNotNull())
+    return rows.join(dim, rows["pickup_loc_id"] == dim["location_id"], "left")
+
+
+def trips_with_zone(stg: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each valid trip joined on its pickup id to the location dimension (or the zone lookup).
 
     NULL pickup ids drop out; unknown ids keep a NULL zone; an id with two lookup rows gives two
-    rows. The dimension is small (one row per used id and lookup duplicate) and is broadcast after a
-    size check, so the hot airport zone never concentrates in one shuffle partition.
+    rows. The location side is small and broadcast after a size check, so the hot airport zone
+    never concentrates in one shuffle partition.
     """
-    dim = broadcast_if_small(dim_locations_table)
-    joined = stg.join(dim, stg["pickup_loc_id"] == dim["location_id"], "inner")
-    return joined.select(
+    return _pickup_zone_join(stg, locations).select(
         "source_row_id", "pickup_loc_id", "borough", "zone", "service_zone", "total_amount", "driver_id"
     )
 
 
-def trips_with_time_and_zone(stg: DataFrame, dim_locations_table: DataFrame, dim_time_table: DataFrame | None = None) -> DataFrame:
+def trips_with_time_and_zone(stg: DataFrame, locations: DataFrame, dim_time_table: DataFrame | None = None) -> DataFrame:
     """Star join: each valid trip with its pickup date, hour, weekday and pickup zone.
 
     The time attributes are those of ``dim_time`` for the pickup timestamp; without a stored
-    ``dim_time_table`` they are computed from the timestamp itself, which gives the same rows.
+    ``dim_time_table`` they are computed from the timestamp itself, which gives the same rows
+    (the dimension holds every valid pickup time, once).
     """
-    dim = broadcast_if_small(dim_locations_table)
-    zoned = stg.join(dim, stg["pickup_loc_id"] == dim["location_id"], "inner")
+    zoned = _pickup_zone_join(stg, locations)
     if dim_time_table is None:
         t = F.col("pickup_time")
         parts = [F.to_date(t).alias("date"), F.hour(t).alias("hour"), weekday(t).alias("weekday")]

@@ -115,8 +115,8 @@ def _stored(spark, name, df):
 
 
 def _zoned(spark, tables_dir):
-    stg = _stg(spark, tables_dir)
-    return stg, star.dim_locations(stg, tables.zones(spark, tables_dir))
+    # The zone joins read the lookup directly; see ``star.trips_with_zone``.
+    return _stg(spark, tables_dir), tables.zones(spark, tables_dir)
 
 
 def trips_with_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
