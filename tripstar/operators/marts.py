@@ -90,9 +90,25 @@ def trip_features(mart_rows: DataFrame) -> DataFrame:
     return ranked
 
 
+def summary_rows(mart_rows: DataFrame) -> DataFrame:
+    """The per-trip columns the daily summary needs: day, vendor, distance, fare, tip and the
+    vendor's previous fare (no sequence number or fare rank, which the summary does not use)."""
+    narrow = mart_rows.select("source_row_id", *VENDOR_ORDER_COLUMNS)
+    seq = _with_vendor_sequence(narrow, seq=False, lag=True)
+    return seq.select(
+        F.col("VendorID").alias("vendor_id"),
+        day_start("tpep_pickup_datetime").alias("trip_date"),
+        "trip_distance",
+        "fare_amount",
+        "tip_amount",
+        "prev_fare_amount",
+    )
+
+
 def daily_trip_summary(features: DataFrame) -> DataFrame:
     """Per ``trip_date``: counts, sums, means, extremes, distinct vendors and ``last_fare_amount``
-    (the largest previous fare of the day's trips), sorted by day."""
+    (the largest previous fare of the day's trips), sorted by day. ``features`` is
+    ``summary_rows`` or ``trip_features`` of the mart's trips."""
     out = features.groupBy("trip_date").agg(
         F.count(F.lit(1)).alias("total_trips"),
         exact_sum("trip_distance").alias("total_distance"),

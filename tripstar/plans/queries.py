@@ -233,7 +233,7 @@ def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary mart, stored as a table, sorted by day."""
-    summary = marts.daily_trip_summary(marts.trip_features(_mart_rows(spark, tables_dir)))
+    summary = marts.daily_trip_summary(marts.summary_rows(_mart_rows(spark, tables_dir)))
     stored = _stored(spark, "daily-trip-summary", summary)
     return stored.orderBy(stored["trip_date"].asc_nulls_last())
 

@@ -53,7 +53,7 @@ def build_warehouse(trips: DataFrame, zones: DataFrame, target_root: str) -> Dat
     store("fact_trips_keyed", star.fact_trips_keyed(clean))
     store("trip_days", cleaning.trip_days(clean))
     store("daily_metrics", marts.daily_metrics(clean))
-    store("daily_trip_summary", marts.daily_trip_summary(marts.trip_features(marts.mart_input(clean))))
+    store("daily_trip_summary", marts.daily_trip_summary(marts.summary_rows(marts.mart_input(clean))))
     store("peak_hours_by_location", reports.peak_hours_by_location(reports.location_hour_counts(clean)))
     store("quality_report", quality.quality_report(clean, stg, lookup, dim_locations, dim_time, fact))
 
