@@ -200,3 +200,29 @@ def test_staged_passenger_count_rounds_half_even(spark):
     trips = edge_trips(spark, rows=[1, 2]).withColumn("passenger_count", F.when(F.col("source_row_id") == 1, 2.5).otherwise(3.5))
     got = {r.source_row_id: r.passenger_count for r in cleaning.stg_trips(trips).collect()}
     assert got == {1: 2, 2: 4}
+
+
+def test_text_staging_parses_and_rejects_malformed_text(spark):
+    from tripstar.schema import RAW_TEXT_SCHEMA, TRIP_COLUMNS
+
+    def raw(**values):
+        row = {c: "" for c in TRIP_COLUMNS}
+        row.update(values)
+        return tuple(row[c] for c in TRIP_COLUMNS)
+
+    good = raw(
+        VendorID="2.0", tpep_pickup_datetime="2023-03-12 02:30:00", tpep_dropoff_datetime="2023-03-12 02:40:00",
+        passenger_count="1.0", trip_distance="1.5", PULocationID="132", DOLocationID="7.0",
+        fare_amount="10", total_amount="12.5", driver_id="5",
+    )
+    staged = cleaning.stg_trips_from_text(spark.createDataFrame([good, good, raw()], RAW_TEXT_SCHEMA)).collect()
+    assert len(staged) == 2
+    assert staged[0].pickup_time == dt.datetime(2023, 3, 12, 2, 30) and staged[0].dropoff_loc_id == 7
+    for bad in (raw(trip_distance="1,5"), raw(tpep_pickup_datetime="yesterday"), raw(PULocationID="2.5")):
+        df = cleaning.stg_trips_from_text(spark.createDataFrame([bad], RAW_TEXT_SCHEMA))
+        try:
+            df.collect()
+        except Exception as exc:
+            assert "unparseable" in str(exc)
+        else:
+            raise AssertionError("malformed text was accepted")

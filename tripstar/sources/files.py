@@ -68,6 +68,15 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path, ZONES_SCHEMA)
 
 
+def scan_table(spark: SparkSession, name: str, jdbc_url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """A named table: from the session catalog, or from a relational database when ``jdbc_url``
+    is given (pass ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` in
+    ``properties`` to read it in parallel)."""
+    if jdbc_url is None:
+        return spark.table(name)
+    return spark.read.jdbc(jdbc_url, name, properties=properties or {})
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named table stored as ``<name>.parquet`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
