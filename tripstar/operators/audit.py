@@ -89,3 +89,38 @@ def shared_zone_names(zones: DataFrame) -> DataFrame:
     named = zones.where(F.col("zone").isNotNull())
     counts = named.groupBy("zone").agg(F.count_distinct("location_id").alias("n_ids"))
     return counts.where(F.col("n_ids") >= 2)
+
+
+def late_rows_by_file(trips: DataFrame) -> DataFrame:
+    """How many late rows each delivered file carries, per month offset (``months_off``)."""
+    late = late_arriving_trips(trips)
+    return late.groupBy("source_file", "months_off").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def redelivery_kinds(trips: DataFrame, redeliveries: DataFrame) -> DataFrame:
+    """Counts of redelivered rows per file and kind: ``correction`` (its trip key matches loaded
+    trips and some differ in fare, tip or total), ``resend`` (it matches and every match carries
+    the same amounts) or ``new`` (no loaded trip has its key). NULL equals NULL throughout.
+
+    Loaded trips are first reduced to one row per key (count and the smallest and largest amount
+    triple), partially on every map task, so a key shared by many trips never multiplies rows.
+    """
+    amounts = F.struct("fare_amount", "tip_amount", "total_amount")
+    per_key = trips.groupBy(*TRIP_KEY_COLUMNS).agg(F.min(amounts).alias("_lo"), F.max(amounts).alias("_hi"))
+    per_key = per_key.select(*[F.col(c).alias(f"_k_{c}") for c in TRIP_KEY_COLUMNS], "_lo", "_hi")
+    cond = null_safe_join_condition(redeliveries, per_key, [(c, f"_k_{c}") for c in TRIP_KEY_COLUMNS])
+    joined = redeliveries.join(per_key, cond, "left")
+
+    def same(side: str):
+        return (
+            F.col(f"{side}.fare_amount").eqNullSafe(F.col("fare_amount"))
+            & F.col(f"{side}.tip_amount").eqNullSafe(F.col("tip_amount"))
+            & F.col(f"{side}.total_amount").eqNullSafe(F.col("total_amount"))
+        )
+
+    kind = (
+        F.when(F.col("_lo").isNull(), F.lit("new"))
+        .when(same("_lo") & same("_hi"), F.lit("resend"))
+        .otherwise(F.lit("correction"))
+    )
+    return joined.groupBy("source_file", kind.alias("kind")).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -59,6 +59,16 @@ def cleaning_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+def rejected_rule_counts(trips: DataFrame) -> DataFrame:
+    """One row per strict rule, in rule order: ``n_rows`` = trips breaking it (a trip breaking
+    several rules counts under each). One scan and one global aggregate."""
+    named = rules(STRICT_RULES)
+    agg = trips.agg(*[F.count_if(~cond).alias(f"r{i}") for i, (_, cond) in enumerate(named)])
+    stacked = ", ".join(f"{i}, '{name}', r{i}" for i, (name, _) in enumerate(named))
+    out = agg.selectExpr(f"stack({len(named)}, {stacked}) as (position, rule, n_rows)")
+    return out.select("rule", F.col("n_rows").cast("long").alias("n_rows")).orderBy(out["position"])
+
+
 def parse_timestamps(trips: DataFrame) -> DataFrame:
     """Both time columns as ``timestamp_ntz``; malformed text is an error."""
     return trips.withColumns(

@@ -28,8 +28,19 @@ def clean_for_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips the strict loader drops, with every broken rule named."""
-    return cleaning.rejected_trips(tables.trips(spark, tables_dir))
+    """Trips the strict loader drops, with every broken rule named: the quarantine table written
+    beside the clean load, read back."""
+    from tripstar.plans.ingest import load_with_quarantine
+    from tripstar.session import new_work_path
+
+    quarantine = new_work_path(spark, "quarantine")
+    load_with_quarantine(tables.trips(spark, tables_dir), new_work_path(spark, "clean-load"), quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def rejected_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips breaking each strict rule."""
+    return cleaning.rejected_rule_counts(tables.trips(spark, tables_dir))
 
 
 def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,6 +344,16 @@ def changed_redelivered_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     return audit.changed_redelivered_trips(tables.trips(spark, tables_dir), tables.redeliveries(spark, tables_dir))
 
 
+def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late rows per delivered file and month offset."""
+    return audit.late_rows_by_file(tables.trips(spark, tables_dir))
+
+
+def redelivery_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered rows per file: corrections, unchanged resends and new trips."""
+    return audit.redelivery_kinds(tables.trips(spark, tables_dir), tables.redeliveries(spark, tables_dir))
+
+
 def shared_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone names shared by several ids."""
     return audit.shared_zone_names(tables.zones(spark, tables_dir))
