@@ -25,8 +25,16 @@ def _sort_key(c, nulls_last: bool = True) -> Column:
     return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
 
 
+def range_partition_count(df: DataFrame) -> int:
+    """Partitions for a range shuffle of ``df``: at least the session's shuffle partitions and at
+    least as many as the input has splits, so each range holds about one input split of rows.
+    (An explicit count is neither coalesced nor split by adaptive execution, so it must grow
+    with the data.)"""
+    return max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
+
+
 def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    n = num_partitions or shuffle_partitions(df.sparkSession)
+    n = num_partitions or range_partition_count(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
     # Fix the partition/position assignment and cut the lineage: the offsets below are computed

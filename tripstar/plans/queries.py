@@ -308,10 +308,12 @@ def check_trip_key_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten declared checks as one table."""
+    """The ten declared checks as one table. Staging is stored once and read back by the checks
+    on staging, both dimensions and the fact, instead of being re-derived from the trips five
+    times."""
     trips = tables.trips(spark, tables_dir)
     zone_table = tables.zones(spark, tables_dir)
-    stg = cleaning.stg_trips(trips)
+    stg = _stored(spark, "stg-trips", cleaning.stg_trips(trips))
     return quality.quality_report(
         cleaning.clean_basic(trips),
         stg,
