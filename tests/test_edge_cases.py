@@ -226,3 +226,25 @@ def test_text_staging_parses_and_rejects_malformed_text(spark):
             assert "unparseable" in str(exc)
         else:
             raise AssertionError("malformed text was accepted")
+
+
+def test_day_and_hour_buckets_ignore_the_session_zone(spark):
+    from tripstar.functions.columns import day_start, hour_start
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2023, 3, 12, 2, 30, 5),)], "t timestamp_ntz")
+        row = df.select(day_start("t").alias("d"), hour_start("t").alias("h")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.d == dt.datetime(2023, 3, 12) and row.h == dt.datetime(2023, 3, 12, 2)
+
+
+def test_sort_result(spark):
+    from tripstar.operators.ordering import sort_result
+
+    df = spark.createDataFrame([(1, None), (2, 5), (3, 7)], "a long, b long")
+    assert [r.a for r in sort_result(df, "b").collect()] == [2, 3, 1]
+    assert [r.a for r in sort_result(df, "-b").collect()] == [1, 3, 2]
+    assert [r.a for r in sort_result(df, -1).collect()] == [3, 2, 1]
