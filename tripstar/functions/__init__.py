@@ -6,8 +6,9 @@ from tripstar.functions.columns import (
     duration_minutes,
     exact_mean,
     exact_sum,
+    exact_units,
+    from_units,
     hour_start,
-    null_safe_equal,
     surrogate_key,
     weekday,
 )
@@ -29,9 +30,10 @@ __all__ = [
     "duration_minutes",
     "exact_mean",
     "exact_sum",
+    "exact_units",
+    "from_units",
     "failed_rule_names",
     "hour_start",
-    "null_safe_equal",
     "surrogate_key",
     "weekday",
 ]

@@ -55,15 +55,6 @@ def surrogate_key(*cols) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
-    """Conjunction of ``<=>`` over paired columns (NULL equals NULL)."""
-    cond = None
-    for a, b in zip(left, right):
-        term = a.eqNullSafe(b)
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
