@@ -28,5 +28,5 @@ def test_build_stores_every_model(spark, work_dir):
     assert orphans.count() == 0
     report = spark.read.parquet(os.path.join(root, "quality_report"))
     # The five failures of the valid rows, plus the clean table's trip without a pickup time.
-    failing = {(r.table_name, r.check_name) for r in report.where(~F.col("passed")).collect()}
-    assert len(failing) == 6 and ("yellow_trips_clean", "not_null") in failing
+    failing = {(r.table_name, r.column_name, r.check_name) for r in report.where(~F.col("passed")).collect()}
+    assert len(failing) == 6 and ("yellow_trips_clean", "tpep_pickup_datetime", "not_null") in failing
