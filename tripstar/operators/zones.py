@@ -56,3 +56,21 @@ def peak_hour_by_zone(counts: DataFrame) -> DataFrame:
     w = Window.partitionBy("zone").orderBy(F.col("trip_count").desc(), F.col("hour").asc_nulls_last())
     ranked = counts.withColumn("_rn", F.row_number().over(w))
     return ranked.where(F.col("_rn") == 1).select("zone", F.col("hour").alias("peak_hour"), "trip_count")
+
+
+def zone_pair_flows(stg: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and exact revenue per (pickup zone, dropoff zone) of valid trips, both ends looked up
+    like the pickup zone of ``trips_with_zone``: NULL ids drop out, unknown ids form the NULL zone,
+    an id stored twice counts under both of its zones. Both lookups are broadcast after a size
+    check, so no trip row is shuffled before the partial aggregate."""
+    from tripstar.operators.joins import broadcast_if_small
+
+    lookup = broadcast_if_small(zones.select("location_id", "zone"))
+    pu = lookup.select(F.col("location_id").alias("_pu_id"), F.col("zone").alias("pickup_zone"))
+    do = lookup.select(F.col("location_id").alias("_do_id"), F.col("zone").alias("dropoff_zone"))
+    rows = stg.where(F.col("pickup_loc_id").isNotNull() & F.col("dropoff_loc_id").isNotNull())
+    rows = rows.join(pu, rows["pickup_loc_id"] == pu["_pu_id"], "left")
+    rows = rows.join(do, rows["dropoff_loc_id"] == do["_do_id"], "left")
+    return rows.groupBy("pickup_zone", "dropoff_zone").agg(
+        F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("total_revenue")
+    )

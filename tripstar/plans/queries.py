@@ -177,6 +177,12 @@ def peak_hour_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peaks.orderBy(peaks["zone"].asc_nulls_last())
 
 
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup and dropoff zone pair."""
+    stg, lookup = _zoned(spark, tables_dir)
+    return zones.zone_pair_flows(stg, lookup)
+
+
 # Reports over the clean table -----------------------------------------------------------------
 
 def trips_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
