@@ -78,3 +78,22 @@ def test_streamed_merge_equals_batch_merge(spark, work_dir):
     want = upsert_by_key(spark.read.parquet(initial), newer.unionByName(older))
     _same(got, want)
     assert {r.source_row_id for r in got.where(F.col("redelivered_at").isNotNull()).collect()} == {900, 903, 904}
+
+
+def test_streamed_merge_rewrites_only_touched_months(spark, work_dir):
+    from tripstar.streaming.upsert import month_sources
+
+    landing, root, ckpt, initial = (os.path.join(work_dir, n) for n in ("landing", "versions", "ckpt", "initial"))
+    os.makedirs(landing)
+    edge_trips(spark, rows=list(range(1, 9))).write.parquet(initial)
+    fix = (
+        edge_trips(spark, rows=[6])
+        .withColumn("source_row_id", F.lit(906).cast("long"))
+        .withColumn("redelivered_at", F.lit(dt.datetime(2022, 3, 1)).cast("timestamp_ntz"))
+    )
+    _drop_file(fix, landing, "r1.parquet")
+    stream_upsert_redeliveries(spark, landing, initial, root, ckpt)
+    assert sorted(month_sources(spark, root)) == ["2022-02"]
+    merged = read_latest(spark, root, initial)
+    assert merged.count() == 8
+    assert {r.source_row_id for r in merged.collect()} == {1, 2, 3, 4, 5, 7, 8, 906}
