@@ -5,8 +5,9 @@ sorts everything in one or a few tasks. Instead the rows are range-partitioned o
 (Spark samples the keys, so a hot day or vendor is split across many partitions), each partition
 is sorted and tagged with its partition index and a position, and a small per-partition summary
 (at most one row per partition and group) supplies the offsets that turn local positions into
-global ones. The tagged rows are checkpointed to the shared folder so the positions stay fixed
-and recomputation after a lost executor reads them back instead of resampling.
+global ones. The tagged rows are written once as a Parquet table in the shared folder: the
+positions stay fixed, a lost executor's work is read back instead of resampled, and the summary
+reads only the few columns it needs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.operators.joins import broadcast_if_small
-from tripstar.session import shuffle_partitions
+from tripstar.session import new_work_path, shuffle_partitions
 
 _PART, _POS = "_seq_part", "_seq_pos"
 
@@ -38,8 +39,10 @@ def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
     # Fix the partition/position assignment and cut the lineage: the offsets below are computed
-    # from these exact rows, and a recomputation reads them back from the shared folder.
-    return tagged.checkpoint(eager=True)
+    # from these exact rows, and any recomputation reads them back from the shared folder.
+    path = new_work_path(df.sparkSession, "ordered-rows")
+    tagged.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def number_rows(df: DataFrame, order_by: list, id_col: str, num_partitions: int | None = None) -> DataFrame:
@@ -88,8 +91,8 @@ def sequence_within_group(
     if lag_of is not None:
         # The value a run's first row sees: the last value of the group's previous run.
         cols.append(F.lag("_last_value").over(by_group).alias("_carry"))
-    # Frozen, so the size check and the join read the same small table.
-    offsets = broadcast_if_small(runs.select(*cols).checkpoint(eager=True))
+    # Computed from the stored rows, so the size check and the join see the same small table.
+    offsets = broadcast_if_small(runs.select(*cols))
 
     out = tagged
     if lag_of is not None:
