@@ -61,3 +61,9 @@ def test_top_tip_keeps_one_row_per_task_and_day_before_shuffle(spark):
 def test_lookup_is_broadcast(spark):
     text = plan_text(queries.zone_driver_revenue(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_previous_fare_window_reuses_the_stored_layout(spark):
+    text = plan_text(queries.previous_fare(spark, data_dir("sf0.001")))
+    assert "Bucketed: true" in text
+    assert "Exchange hashpartitioning(_seq_part" not in text

@@ -34,15 +34,22 @@ def range_partition_count(df: DataFrame) -> int:
     return max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
 
 
-def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None, bucketed: bool = False) -> DataFrame:
     n = num_partitions or range_partition_count(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
     # Fix the partition/position assignment and cut the lineage: the offsets below are computed
     # from these exact rows, and any recomputation reads them back from the shared folder.
-    path = new_work_path(df.sparkSession, "ordered-rows")
-    tagged.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_work_path(spark, "ordered-rows")
+    if not bucketed:
+        tagged.write.parquet(path)
+        return spark.read.parquet(path)
+    # Bucketed by the partition index (each writing task holds one index, so writes one bucket
+    # file): a later window over a partition reads its rows together, with no second shuffle.
+    name = "tripstar_ordered_" + path.rsplit("-", 1)[-1]
+    tagged.write.bucketBy(n, _PART).sortBy(_POS).option("path", path).saveAsTable(name)
+    return spark.table(name)
 
 
 def number_rows(df: DataFrame, order_by: list, id_col: str, num_partitions: int | None = None) -> DataFrame:
@@ -77,7 +84,7 @@ def sequence_within_group(
     """
     group_key = F.col(group_col)
     order = [_sort_key(group_key), *[_sort_key(c) for c in order_by]]
-    tagged = _tag_in_order(df, order, num_partitions)
+    tagged = _tag_in_order(df, order, num_partitions, bucketed=lag_of is not None)
 
     # Rows of one group are contiguous inside a partition. Summarise each (partition, group) run:
     # its size, first position and (for the lag) the value on its last row.
@@ -96,8 +103,8 @@ def sequence_within_group(
 
     out = tagged
     if lag_of is not None:
-        # Inside a partition the preceding row is the previous position; repartitioning on the
-        # partition index keeps every partition whole.
+        # Inside a partition the preceding row is the previous position; the stored rows are
+        # bucketed by partition index, so this window needs no shuffle.
         in_part = Window.partitionBy(_PART).orderBy(_POS)
         out = out.withColumn("_local_prev", F.lag(lag_of).over(in_part))
     # The run table has at most (partitions + groups - 1) rows; it is broadcast when that is small.
