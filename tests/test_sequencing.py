@@ -52,3 +52,13 @@ def test_dense_rank_matches_window(spark, skewed):
     w = Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_first())
     want = skewed.withColumn("r", F.dense_rank().over(w).cast("long"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 5, 16])
+def test_rank_matches_partitioned_window(spark, skewed, parts):
+    from tripstar.operators.sequencing import rank_within_group
+
+    got = rank_within_group(skewed, "grp", "v", "r", num_partitions=parts)
+    w = Window.partitionBy("grp").orderBy(F.col("v").desc_nulls_first())
+    want = skewed.withColumn("r", F.rank().over(w).cast("long"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

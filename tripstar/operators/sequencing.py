@@ -121,6 +121,29 @@ def sequence_within_group(
     return out.select(*result)
 
 
+def rank_within_group(df: DataFrame, group_col: str, value_col: str, rank_col: str, num_partitions: int | None = None) -> DataFrame:
+    """``rank_col`` = 1 + number of rows of the same group (NULL is one group) with a strictly
+    larger ``value_col`` (NULL ranks as largest): ``rank()`` over
+    ``Window.partitionBy(group).orderBy(value.desc_nulls_first())``, without sorting a hot group in
+    one task.
+
+    Rows are range-partitioned on (group, value); equal keys always land in the same partition,
+    so every row of the group in an earlier partition has a larger value. The rank is that count
+    plus the rank inside the partition, whose window reads the rows bucketed by partition index.
+    """
+    group_key, value = F.col(group_col), F.col(value_col)
+    order = [_sort_key(group_key), value.desc_nulls_first()]
+    tagged = _tag_in_order(df, order, num_partitions, bucketed=True)
+    runs = tagged.groupBy(_PART, group_key.alias("_grp")).agg(F.count(F.lit(1)).alias("_n"))
+    by_group = Window.partitionBy("_grp").orderBy(_PART)
+    before = F.coalesce(F.sum("_n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = broadcast_if_small(runs.select(_PART, "_grp", before.alias("_before")))
+    local = F.rank().over(Window.partitionBy(_PART, group_col).orderBy(value.desc_nulls_first()))
+    ranked = tagged.withColumn("_local_rank", local)
+    out = ranked.join(offsets, (ranked[_PART] == offsets[_PART]) & ranked[group_col].eqNullSafe(offsets["_grp"]))
+    return out.select(*[out[c] for c in df.columns], (F.col("_before") + F.col("_local_rank")).cast("long").alias(rank_col))
+
+
 def dense_rank_within(df: DataFrame, partition_col: str, value_col: str, rank_col: str, descending: bool = True) -> DataFrame:
     """``rank_col`` = dense rank of ``value_col`` within ``partition_col`` (NULL is one partition).
 

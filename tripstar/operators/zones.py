@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.columns import exact_sum, exact_units, from_units
+from tripstar.operators.sequencing import rank_within_group
 
 
 def daily_zone_revenue(star: DataFrame) -> DataFrame:
@@ -41,9 +42,10 @@ def zone_driver_revenue(zoned: DataFrame) -> DataFrame:
 
 def driver_ranking_by_zone(revenue: DataFrame) -> DataFrame:
     """Every driver of a zone ranked by revenue, highest first; ties share a rank and the next
-    rank skips. The window sorts one zone's drivers (not its trips) in one task."""
-    w = Window.partitionBy("zone").orderBy(F.col("total_revenue").desc_nulls_first())
-    return revenue.select("zone", "driver_id", "total_revenue", F.rank().over(w).cast("long").alias("revenue_rank"))
+    rank skips. Driver counts grow with the data and one zone (the airport) sees nearly every
+    driver, so the ranking is range-partitioned rather than sorted per zone in one task."""
+    ranked = rank_within_group(revenue.select("zone", "driver_id", "total_revenue"), "zone", "total_revenue", "revenue_rank")
+    return ranked.select("zone", "driver_id", "total_revenue", "revenue_rank")
 
 
 def zone_hour_counts(star: DataFrame) -> DataFrame:
