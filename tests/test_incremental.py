@@ -31,6 +31,13 @@ def test_empty_target_is_a_first_run(spark, work_dir):
     assert spark.read.parquet(target).count() == 3
 
 
+def test_empty_target_folder_is_a_first_run(spark, work_dir):
+    target = os.path.join(work_dir, "fact")
+    os.makedirs(target)
+    grow_fact_trips(edge_trips(spark, rows=VALID), target)
+    assert spark.read.parquet(target).count() == 8
+
+
 def test_late_trip_shifts_numbering(spark, work_dir):
     # The documented limit of the high-water rule: a late trip is missed, the newest loaded twice.
     target = os.path.join(work_dir, "fact")

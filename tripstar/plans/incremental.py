@@ -13,7 +13,7 @@ from tripstar.operators.cleaning import stg_trips
 from tripstar.operators.joins import null_safe_join_condition
 from tripstar.operators.star import fact_trips
 from tripstar.schema import TRIP_KEY_COLUMNS, TRIPS_COLUMNS
-from tripstar.sources.files import path_exists
+from tripstar.sources.files import list_parquet_files, path_exists
 
 
 def append_incremental(df: DataFrame, target: str, column: str) -> int:
@@ -25,7 +25,7 @@ def append_incremental(df: DataFrame, target: str, column: str) -> int:
     """
     spark = df.sparkSession
     high = None
-    if path_exists(spark, target):
+    if path_exists(spark, target) and list_parquet_files(spark, target):
         high = spark.read.parquet(target).agg(F.max(column)).first()[0]
     rows = df if high is None else df.where(F.col(column) > F.lit(high))
     rows.write.mode("append").parquet(target)
