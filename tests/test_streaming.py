@@ -97,3 +97,21 @@ def test_streamed_merge_rewrites_only_touched_months(spark, work_dir):
     merged = read_latest(spark, root, initial)
     assert merged.count() == 8
     assert {r.source_row_id for r in merged.collect()} == {1, 2, 3, 4, 5, 7, 8, 906}
+
+
+def test_compaction_keeps_the_merged_rows(spark, work_dir):
+    from tripstar.streaming.upsert import compact
+
+    landing, root, ckpt, initial = (os.path.join(work_dir, n) for n in ("landing", "versions", "ckpt", "initial"))
+    os.makedirs(landing)
+    edge_trips(spark, rows=list(range(1, 9))).write.parquet(initial)
+    fix = (
+        edge_trips(spark, rows=[2])
+        .withColumn("source_row_id", F.lit(902).cast("long"))
+        .withColumn("redelivered_at", F.lit(dt.datetime(2022, 3, 1)).cast("timestamp_ntz"))
+    )
+    _drop_file(fix, landing, "r1.parquet")
+    stream_upsert_redeliveries(spark, landing, initial, root, ckpt)
+    compacted = compact(spark, root, initial, os.path.join(work_dir, "initial-2"))
+    _same(compacted, read_latest(spark, root, initial))
+    assert compacted.count() == 8

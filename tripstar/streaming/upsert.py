@@ -148,3 +148,16 @@ def stream_upsert_redeliveries(
 def read_latest(spark: SparkSession, table_root: str, initial_table: str) -> DataFrame:
     """The current merged table."""
     return current_table(spark, initial_table, table_root)
+
+
+def compact(spark: SparkSession, table_root: str, initial_table: str, new_initial: str) -> DataFrame:
+    """Write the current merged table to ``new_initial`` as one plain table and return it.
+
+    Month versions accumulate as batches arrive; a stream restarted with ``new_initial`` as its
+    initial table, a fresh ``table_root`` and a fresh checkpoint starts from one folder again. The
+    old folders stay untouched until the operator removes them.
+    """
+    if new_initial.rstrip("/") in (initial_table.rstrip("/"), table_root.rstrip("/")):
+        raise ValueError("compaction must write to a new path")
+    current_table(spark, initial_table, table_root).write.parquet(new_initial)
+    return spark.read.parquet(new_initial)
