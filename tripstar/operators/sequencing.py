@@ -26,29 +26,24 @@ def _sort_key(c, nulls_last: bool = True) -> Column:
     return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
 
 
-def range_partition_count(df: DataFrame) -> int:
-    """Partitions for a range shuffle of ``df``: at least the session's shuffle partitions and at
-    least as many as the input has splits, so each range holds about one input split of rows.
-    (An explicit count is neither coalesced nor split by adaptive execution, so it must grow
-    with the data.)"""
-    return max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
-
-
 def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None, bucketed: bool = False) -> DataFrame:
-    n = num_partitions or range_partition_count(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count the range shuffle uses the session's shuffle partitions and
+    # adaptive execution merges adjacent small ranges, which keeps every range contiguous in order.
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
     # Fix the partition/position assignment and cut the lineage: the offsets below are computed
     # from these exact rows, and any recomputation reads them back from the shared folder.
-    spark = df.sparkSession
     path = new_work_path(spark, "ordered-rows")
     if not bucketed:
         tagged.write.parquet(path)
         return spark.read.parquet(path)
     # Bucketed by the partition index (each writing task holds one index, so writes one bucket
     # file): a later window over a partition reads its rows together, with no second shuffle.
+    buckets = num_partitions or shuffle_partitions(spark)
     name = "tripstar_ordered_" + path.rsplit("-", 1)[-1]
-    tagged.write.bucketBy(n, _PART).sortBy(_POS).option("path", path).saveAsTable(name)
+    tagged.write.bucketBy(buckets, _PART).sortBy(_POS).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
