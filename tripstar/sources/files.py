@@ -86,24 +86,33 @@ def scan_directory(spark: SparkSession, folder: str, schema: T.StructType = TRIP
     """Every ``*.parquet`` file directly inside ``folder`` (not recursive); other files are skipped.
 
     Files may store a column with different physical types (a count as int64 in one month and as
-    double in the next). Files are grouped by their stored schema, each group is read with its own
-    types and cast to ``schema``, and the groups are unioned, so no file is re-typed silently and no
-    file fails the read. With uniform files this is a single scan.
+    double in the next). One schema-merge pass over the footers settles the usual case; when the
+    stored types conflict, files are grouped by their own schema, each group is read with its own
+    types and cast to ``schema``, and the groups are unioned, so no file is re-typed silently and
+    no file fails the read. Either way the data is read in a single scan.
     """
     names = list_parquet_files(spark, folder)
     if not names:
         raise FileNotFoundError(f"no .parquet file in {folder}")
     base = folder.rstrip("/")
+    paths_all = [f"{base}/{name}" for name in names]
+    wanted = {f.name for f in schema.fields}
     groups: dict[str, list[str]] = {}
     stored: dict[str, T.StructType] = {}
-    wanted = {f.name for f in schema.fields}
-    for name in names:
-        path = f"{base}/{name}"
-        file_schema = spark.read.parquet(path).schema
-        kept = T.StructType([f for f in file_schema.fields if f.name in wanted])
-        key = kept.simpleString()
-        groups.setdefault(key, []).append(path)
-        stored[key] = kept
+    try:
+        # Usual case, one pass over the footers: the files agree (or merge losslessly).
+        merged = spark.read.option("mergeSchema", "true").parquet(*paths_all).schema
+        kept = T.StructType([f for f in merged.fields if f.name in wanted])
+        groups[kept.simpleString()] = paths_all
+        stored[kept.simpleString()] = kept
+    except Exception:
+        # Conflicting physical types (any other read problem resurfaces below, file by file):
+        # group the files by their own schema.
+        for path in paths_all:
+            file_schema = spark.read.parquet(path).schema
+            kept = T.StructType([f for f in file_schema.fields if f.name in wanted])
+            groups.setdefault(kept.simpleString(), []).append(path)
+            stored[kept.simpleString()] = kept
     parts = []
     for key, paths in groups.items():
         df = spark.read.schema(stored[key]).parquet(*paths)
