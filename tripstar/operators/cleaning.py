@@ -69,6 +69,20 @@ def rejected_rule_counts(trips: DataFrame) -> DataFrame:
     return out.select("rule", F.col("n_rows").cast("long").alias("n_rows")).orderBy(out["position"])
 
 
+def rejected_rows_by_file(trips: DataFrame) -> DataFrame:
+    """Per delivered file and rule set (strict, basic, mart): ``original_rows`` and
+    ``rejected_rows``, to flag a bad delivery before it is loaded. One scan, one aggregate with
+    partial counts before its shuffle."""
+    sets = [STRICT_RULES, BASIC_RULES, MART_RULES]
+    per_file = trips.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("original_rows"),
+        *[F.count_if(~all_rules(s)).alias(f"rejected_{s}") for s in sets],
+    )
+    stacked = ", ".join(f"'{s}', rejected_{s}" for s in sets)
+    out = per_file.selectExpr("source_file", f"stack({len(sets)}, {stacked}) as (rule_set, rejected_rows)", "original_rows")
+    return out.select("source_file", "rule_set", "original_rows", F.col("rejected_rows").cast("long").alias("rejected_rows"))
+
+
 def parse_timestamps(trips: DataFrame) -> DataFrame:
     """Both time columns as ``timestamp_ntz``; malformed text is an error."""
     return trips.withColumns(

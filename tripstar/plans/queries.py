@@ -43,6 +43,11 @@ def rejected_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.rejected_rule_counts(tables.trips(spark, tables_dir))
 
 
+def rejected_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each delivered file loses to each rule set."""
+    return cleaning.rejected_rows_by_file(tables.trips(spark, tables_dir))
+
+
 def cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before and after each rule set."""
     return cleaning.cleaning_counts(tables.trips(spark, tables_dir))
