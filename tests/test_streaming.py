@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripstar.operators.cleaning import clean_basic
 from tripstar.operators.marts import daily_metrics
 from tripstar.plans.incremental import upsert_by_key
-from tripstar.streaming.daily_metrics import stream_daily_metrics
+from tripstar.streaming.daily_metrics import read_daily_metrics, stream_daily_metrics
 from tripstar.streaming.file_ingest import ingest_new_files
 from tripstar.streaming.upsert import read_latest, stream_upsert_redeliveries
 
@@ -50,7 +50,7 @@ def test_daily_metrics_stream_equals_batch(spark, work_dir):
     _drop_file(trips.where("source_row_id in (2, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18)"), landing, "b.parquet")
     stream_daily_metrics(spark, landing, target, ckpt)
     stream_daily_metrics(spark, landing, target, ckpt)
-    _same(spark.read.parquet(target), daily_metrics(clean_basic(trips)))
+    _same(read_daily_metrics(spark, target), daily_metrics(clean_basic(trips)))
 
 
 def test_streamed_merge_equals_batch_merge(spark, work_dir):
