@@ -88,3 +88,22 @@ def test_new_trip_is_inserted_and_key_duplicates_stay(spark):
     merged = upsert_by_key(base, new)
     assert merged.count() == 4
     assert merged.where(F.col("redelivered_at").isNotNull()).count() == 1
+
+
+def test_month_local_merge_equals_full_merge(spark, work_dir):
+    from tripstar.plans.incremental import merge_months, month_sources, read_merged
+
+    initial = os.path.join(work_dir, "trips")
+    edge_trips(spark).write.parquet(initial)
+    fix = edge_trips(spark, rows=[2, 16]).withColumn("fare_amount", F.lit(99.0))
+    fix = fix.withColumn("source_row_id", F.col("source_row_id") + 1000).withColumn("redelivered_at", F.lit(dt.datetime(2022, 3, 1)).cast("timestamp_ntz"))
+    root = os.path.join(work_dir, "merged")
+    merge_months(spark, fix, 0, initial, root)
+    # Row 2 is a January pickup, row 16 has no pickup time: only those two months are rewritten.
+    assert sorted(month_sources(spark, root)) == ["2022-01", "none"]
+    got = read_merged(spark, root, initial)
+    want = upsert_by_key(spark.read.parquet(initial), fix)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    merge_months(spark, fix, 1, initial, root)
+    again = read_merged(spark, root, initial)
+    assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0

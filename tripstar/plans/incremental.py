@@ -1,11 +1,17 @@
 """Incremental loads: high-water-mark appends and merges of redelivered trips by trip key.
 
 Plain Parquet tables cannot be updated in place, and a table being read must not be overwritten;
-merges therefore write a new copy (a fresh path) and report it, leaving the input untouched.
+merges therefore write new copies and leave their input untouched. The trip key contains the
+pickup time, so every row with a given key falls in one pickup month: a merged table can be kept
+month by month, each merge writing a new version of only the months its rows touch
+(``v<version>/pickup_month=YYYY-MM``). The current table is, for every month, its newest complete
+version, and the initial table for months never touched.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +19,7 @@ from tripstar.operators.cleaning import stg_trips
 from tripstar.operators.joins import null_safe_join_condition
 from tripstar.operators.star import fact_trips
 from tripstar.schema import TRIP_KEY_COLUMNS, TRIPS_COLUMNS
-from tripstar.sources.files import list_parquet_files, path_exists
+from tripstar.sources.files import hadoop_fs, list_parquet_files, path_exists
 
 
 def append_incremental(df: DataFrame, target: str, column: str) -> int:
@@ -78,3 +84,125 @@ def merge_into_copy(spark: SparkSession, current_path: str, updates: DataFrame,
     merged = upsert_by_key(spark.read.parquet(current_path), updates)
     merged.write.mode("overwrite").parquet(new_path)
     return spark.read.parquet(new_path)
+
+
+_VERSION = re.compile(r"^v(\d{12})$")
+MONTH_COLUMN = "pickup_month"
+# The month of a row whose pickup time is missing.
+NO_MONTH = "none"
+
+
+def pickup_month(df: DataFrame):
+    """'YYYY-MM' of the pickup time, or ``NO_MONTH``: the merge partition of a trip key."""
+    return F.coalesce(F.date_format(F.col("tpep_pickup_datetime"), "yyyy-MM"), F.lit(NO_MONTH))
+
+
+def version_path(table_root: str, version: int) -> str:
+    """Folder of one version of a month-versioned table."""
+    return f"{table_root.rstrip('/')}/v{version:012d}"
+
+
+def month_sources(spark: SparkSession, table_root: str, before: int | None = None) -> dict[str, str]:
+    """For each month rewritten so far, the folder of its newest complete version (one whose
+    version carries a ``_SUCCESS`` marker), considering only versions below ``before``. Two
+    listings (by glob), however many versions exist."""
+    fs, root = hadoop_fs(spark, table_root)
+    if not fs.exists(root):
+        return {}
+    jvm = spark.sparkContext._jvm
+    base = table_root.rstrip("/")
+
+    def version_of(path) -> int | None:
+        m = _VERSION.match(path.getName())
+        return int(m.group(1)) if m else None
+
+    complete = set()
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/v*/_SUCCESS")) or []:
+        n = version_of(status.getPath().getParent())
+        if n is not None and (before is None or n < before):
+            complete.add(n)
+    latest: dict[str, tuple[int, str]] = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/v*/{MONTH_COLUMN}=*")) or []:
+        folder = status.getPath()
+        n = version_of(folder.getParent())
+        if n in complete:
+            month = folder.getName().split("=", 1)[1]
+            if month not in latest or latest[month][0] < n:
+                latest[month] = (n, folder.toString())
+    return {month: path for month, (_, path) in latest.items()}
+
+
+def _month_filter(months):
+    # Pickup-time ranges rather than a derived month, so the scan skips row groups of other months.
+    conds = []
+    for month in months:
+        if month == NO_MONTH:
+            conds.append(F.col("tpep_pickup_datetime").isNull())
+            continue
+        year, mon = int(month[:4]), int(month[5:])
+        nxt = f"{year + (mon == 12):04d}-{(mon % 12) + 1:02d}"
+        start = F.lit(f"{month}-01 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{nxt}-01 00:00:00").cast("timestamp_ntz")
+        conds.append((F.col("tpep_pickup_datetime") >= start) & (F.col("tpep_pickup_datetime") < end))
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out
+
+
+def current_table(spark: SparkSession, initial_table: str, table_root: str, months: list[str] | None = None, before: int | None = None) -> DataFrame:
+    """The merged table (optionally only ``months``): each rewritten month from its newest
+    version, every other month from the initial table."""
+    sources = month_sources(spark, table_root, before)
+    wanted = None if months is None else set(months)
+    initial = spark.read.parquet(initial_table)
+    if "redelivered_at" not in initial.columns:
+        initial = initial.withColumn("redelivered_at", F.lit(None).cast("timestamp_ntz"))
+    columns = initial.columns
+    untouched = initial
+    if wanted is not None:
+        untouched = untouched.where(_month_filter(sorted(wanted - set(sources))))
+    elif sources:
+        # A NULL pickup is in no dated month: count it as outside (false, not NULL).
+        untouched = untouched.where(~F.coalesce(_month_filter(sorted(sources)), F.lit(False)))
+    paths = [path for month, path in sorted(sources.items()) if wanted is None or month in wanted]
+    out = untouched.select(*columns)
+    if paths:
+        # Every rewritten month in one scan.
+        out = out.unionByName(spark.read.parquet(*paths).select(*columns))
+    return out
+
+
+def merge_months(spark: SparkSession, updates: DataFrame, version: int, initial_table: str, table_root: str) -> None:
+    """Merge ``updates`` into the months they touch, written as version ``version`` (rewriting
+    that version's folder if it exists, so a repeated merge with the same version is idempotent)."""
+    # The set of touched months is small (bounded by the months in the data).
+    months = [r[0] for r in updates.select(pickup_month(updates).alias("m")).distinct().collect()]
+    if not months:
+        return
+    current = current_table(spark, initial_table, table_root, months=months, before=version)
+    merged = upsert_by_key(current, updates)
+    (
+        merged.withColumn(MONTH_COLUMN, pickup_month(merged))
+        .write.mode("overwrite")
+        .partitionBy(MONTH_COLUMN)
+        .parquet(version_path(table_root, version))
+    )
+
+
+def read_merged(spark: SparkSession, table_root: str, initial_table: str) -> DataFrame:
+    """The current month-versioned merged table."""
+    return current_table(spark, initial_table, table_root)
+
+
+def compact(spark: SparkSession, table_root: str, initial_table: str, new_initial: str) -> DataFrame:
+    """Write the current merged table to ``new_initial`` as one plain table and return it.
+
+    Month versions accumulate as batches arrive; a stream restarted with ``new_initial`` as its
+    initial table, a fresh ``table_root`` and a fresh checkpoint starts from one folder again. The
+    old folders stay untouched until the operator removes them.
+    """
+    if new_initial.rstrip("/") in (initial_table.rstrip("/"), table_root.rstrip("/")):
+        raise ValueError("compaction must write to a new path")
+    current_table(spark, initial_table, table_root).write.parquet(new_initial)
+    return spark.read.parquet(new_initial)

@@ -400,14 +400,16 @@ def fact_trips_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_trips_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip table with redeliveries merged by trip key, written to a staged copy."""
-    from tripstar.plans.incremental import merge_into_copy
+    """The trip table with redeliveries merged by trip key. The merge writes new copies of only the
+    pickup months the redeliveries touch; the trips table itself is never overwritten."""
+    from tripstar.plans.incremental import merge_months, read_merged
     from tripstar.session import new_work_path
-
     from tripstar.sources.files import table_path
 
-    current = table_path(tables_dir, "trips")
-    return merge_into_copy(spark, current, tables.redeliveries(spark, tables_dir), new_work_path(spark, "trips-merged"))
+    initial = table_path(tables_dir, "trips")
+    root = new_work_path(spark, "trips-merged")
+    merge_months(spark, tables.redeliveries(spark, tables_dir), 0, initial, root)
+    return read_merged(spark, root, initial)
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

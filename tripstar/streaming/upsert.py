@@ -1,129 +1,22 @@
 """Merge redelivered trips into the trip table continuously, as they stream in.
 
-The trip key contains the pickup time, so every row with a given key falls in one pickup month.
-The merged table is therefore kept month by month: each micro-batch reads only the months its
-rows touch, merges them by key and writes them as a new version of just those months
-(``v<batch>/pickup_month=YYYY-MM``). The current table is, for every month, its newest complete
-version, and the initial table for months never touched. Nothing is overwritten in place: a
-batch replayed after a failure rewrites its own version folder from the same predecessors, and
-the merge keeps the newest redelivery per key across batches, so an older row arriving late never
-replaces a newer one. A batch of recent corrections rewrites a few months, not the whole history.
+Each micro-batch is merged month by month (``tripstar.plans.incremental.merge_months``): it reads
+only the pickup months its rows touch and writes them as a new version named by the batch id.
+Nothing is overwritten in place: a batch replayed after a failure rewrites its own version folder
+from the same predecessors, and the merge keeps the newest redelivery per key across batches, so
+an older row arriving late never replaces a newer one. A batch of recent corrections rewrites a
+few months, not the whole history.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripstar.plans.incremental import upsert_by_key
+from tripstar.plans.incremental import compact, merge_months, month_sources, read_merged
 from tripstar.schema import REDELIVERIES_SCHEMA
-from tripstar.sources.files import hadoop_fs, path_exists
 from tripstar.streaming.file_ingest import trip_file_stream
 
-_VERSION = re.compile(r"^v(\d{12})$")
-MONTH_COLUMN = "pickup_month"
-# The month of a row whose pickup time is missing.
-NO_MONTH = "none"
-
-
-def pickup_month(df: DataFrame):
-    """'YYYY-MM' of the pickup time, or ``NO_MONTH``: the merge partition of a trip key."""
-    return F.coalesce(F.date_format(F.col("tpep_pickup_datetime"), "yyyy-MM"), F.lit(NO_MONTH))
-
-
-def version_path(table_root: str, batch_id: int) -> str:
-    return f"{table_root.rstrip('/')}/v{batch_id:012d}"
-
-
-def month_sources(spark: SparkSession, table_root: str, before: int | None = None) -> dict[str, str]:
-    """For each month rewritten so far, the folder of its newest complete version (one whose
-    version carries a ``_SUCCESS`` marker), considering only versions below ``before``. Two
-    listings (by glob), however many versions exist."""
-    fs, root = hadoop_fs(spark, table_root)
-    if not fs.exists(root):
-        return {}
-    jvm = spark.sparkContext._jvm
-    base = table_root.rstrip("/")
-
-    def version_of(path) -> int | None:
-        m = _VERSION.match(path.getName())
-        return int(m.group(1)) if m else None
-
-    complete = set()
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/v*/_SUCCESS")) or []:
-        n = version_of(status.getPath().getParent())
-        if n is not None and (before is None or n < before):
-            complete.add(n)
-    latest: dict[str, tuple[int, str]] = {}
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/v*/{MONTH_COLUMN}=*")) or []:
-        folder = status.getPath()
-        n = version_of(folder.getParent())
-        if n in complete:
-            month = folder.getName().split("=", 1)[1]
-            if month not in latest or latest[month][0] < n:
-                latest[month] = (n, folder.toString())
-    return {month: path for month, (_, path) in latest.items()}
-
-
-def _month_filter(months):
-    # Pickup-time ranges rather than a derived month, so the scan skips row groups of other months.
-    conds = []
-    for month in months:
-        if month == NO_MONTH:
-            conds.append(F.col("tpep_pickup_datetime").isNull())
-            continue
-        year, mon = int(month[:4]), int(month[5:])
-        nxt = f"{year + (mon == 12):04d}-{(mon % 12) + 1:02d}"
-        start = F.lit(f"{month}-01 00:00:00").cast("timestamp_ntz")
-        end = F.lit(f"{nxt}-01 00:00:00").cast("timestamp_ntz")
-        conds.append((F.col("tpep_pickup_datetime") >= start) & (F.col("tpep_pickup_datetime") < end))
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
-
-
-def current_table(spark: SparkSession, initial_table: str, table_root: str, months: list[str] | None = None, before: int | None = None) -> DataFrame:
-    """The merged table (optionally only ``months``): each rewritten month from its newest
-    version, every other month from the initial table."""
-    sources = month_sources(spark, table_root, before)
-    wanted = None if months is None else set(months)
-    initial = spark.read.parquet(initial_table)
-    if "redelivered_at" not in initial.columns:
-        initial = initial.withColumn("redelivered_at", F.lit(None).cast("timestamp_ntz"))
-    columns = initial.columns
-    untouched = initial
-    if wanted is not None:
-        untouched = untouched.where(_month_filter(sorted(wanted - set(sources))))
-    elif sources:
-        # A NULL pickup is in no dated month: count it as outside (false, not NULL).
-        untouched = untouched.where(~F.coalesce(_month_filter(sorted(sources)), F.lit(False)))
-    parts = [untouched.select(*columns)]
-    for month, path in sorted(sources.items()):
-        if wanted is None or month in wanted:
-            parts.append(spark.read.parquet(path).select(*columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, initial_table: str, table_root: str) -> None:
-    """Merge one batch of redeliveries into the months it touches, as version ``batch_id``."""
-    # The set of touched months is small (bounded by the months in the data).
-    months = [r[0] for r in batch.select(pickup_month(batch).alias("m")).distinct().collect()]
-    if not months:
-        return
-    current = current_table(spark, initial_table, table_root, months=months, before=batch_id)
-    merged = upsert_by_key(current, batch)
-    (
-        merged.withColumn(MONTH_COLUMN, pickup_month(merged))
-        .write.mode("overwrite")
-        .partitionBy(MONTH_COLUMN)
-        .parquet(version_path(table_root, batch_id))
-    )
+__all__ = ["compact", "month_sources", "read_latest", "stream_upsert_redeliveries"]
 
 
 def stream_upsert_redeliveries(
@@ -134,7 +27,7 @@ def stream_upsert_redeliveries(
     stream = trip_file_stream(spark, landing, schema=REDELIVERIES_SCHEMA, files_per_batch=files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, initial_table, table_root)
+        merge_months(spark, batch, batch_id, initial_table, table_root)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -147,17 +40,4 @@ def stream_upsert_redeliveries(
 
 def read_latest(spark: SparkSession, table_root: str, initial_table: str) -> DataFrame:
     """The current merged table."""
-    return current_table(spark, initial_table, table_root)
-
-
-def compact(spark: SparkSession, table_root: str, initial_table: str, new_initial: str) -> DataFrame:
-    """Write the current merged table to ``new_initial`` as one plain table and return it.
-
-    Month versions accumulate as batches arrive; a stream restarted with ``new_initial`` as its
-    initial table, a fresh ``table_root`` and a fresh checkpoint starts from one folder again. The
-    old folders stay untouched until the operator removes them.
-    """
-    if new_initial.rstrip("/") in (initial_table.rstrip("/"), table_root.rstrip("/")):
-        raise ValueError("compaction must write to a new path")
-    current_table(spark, initial_table, table_root).write.parquet(new_initial)
-    return spark.read.parquet(new_initial)
+    return read_merged(spark, table_root, initial_table)
