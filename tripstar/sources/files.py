@@ -82,55 +82,60 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def scan_directory(spark: SparkSession, folder: str, schema: T.StructType = TRIPS_SCHEMA) -> DataFrame:
-    """Every ``*.parquet`` file directly inside ``folder`` (not recursive); other files are skipped.
+def read_files(spark: SparkSession, paths: list[str], schema: T.StructType, file_name_col: str | None = None) -> DataFrame:
+    """Parquet files read into ``schema``'s names and types, whatever types each file stores.
 
     Files may store a column with different physical types (a count as int64 in one month and as
     double in the next). One schema-merge pass over the footers settles the usual case; when the
     stored types conflict, files are grouped by their own schema, each group is read with its own
     types and cast to ``schema``, and the groups are unioned, so no file is re-typed silently and
-    no file fails the read. Either way the data is read in a single scan.
+    no file fails the read. Either way the data is read in a single scan. A column missing from a
+    file reads as NULL. ``file_name_col`` adds each row's file name.
     """
-    names = list_parquet_files(spark, folder)
-    if not names:
-        raise FileNotFoundError(f"no .parquet file in {folder}")
-    base = folder.rstrip("/")
-    paths_all = [f"{base}/{name}" for name in names]
     wanted = {f.name for f in schema.fields}
     groups: dict[str, list[str]] = {}
     stored: dict[str, T.StructType] = {}
     try:
         # Usual case, one pass over the footers: the files agree (or merge losslessly).
-        merged = spark.read.option("mergeSchema", "true").parquet(*paths_all).schema
+        merged = spark.read.option("mergeSchema", "true").parquet(*paths).schema
         kept = T.StructType([f for f in merged.fields if f.name in wanted])
-        groups[kept.simpleString()] = paths_all
+        groups[kept.simpleString()] = list(paths)
         stored[kept.simpleString()] = kept
     except Exception:
         # Conflicting physical types (any other read problem resurfaces below, file by file):
         # group the files by their own schema.
-        for path in paths_all:
+        for path in paths:
             file_schema = spark.read.parquet(path).schema
             kept = T.StructType([f for f in file_schema.fields if f.name in wanted])
             groups.setdefault(kept.simpleString(), []).append(path)
             stored[kept.simpleString()] = kept
     parts = []
-    for key, paths in groups.items():
-        df = spark.read.schema(stored[key]).parquet(*paths)
+    for key, group in groups.items():
+        df = spark.read.schema(stored[key]).parquet(*group)
         present = {f.name for f in stored[key].fields}
-        parts.append(
-            df.select(
-                [
-                    (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                    for f in schema.fields
-                ]
-            )
-        )
+        cols = [
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+        if file_name_col:
+            cols.append(F.col("_metadata.file_name").alias(file_name_col))
+        parts.append(df.select(cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def scan_directory(spark: SparkSession, folder: str, schema: T.StructType = TRIPS_SCHEMA) -> DataFrame:
+    """Every ``*.parquet`` file directly inside ``folder`` (not recursive), read into ``schema``
+    (see ``read_files``); other files are skipped."""
+    names = list_parquet_files(spark, folder)
+    if not names:
+        raise FileNotFoundError(f"no .parquet file in {folder}")
+    base = folder.rstrip("/")
+    return read_files(spark, [f"{base}/{name}" for name in names], schema)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
@@ -163,7 +168,7 @@ def scan_month(spark: SparkSession, base: str, month: str, schema: T.StructType
     path = f"{base.rstrip('/')}/{month_file_name(month)}"
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no trip file for month {month}: {path}")
-    df = spark.read.schema(schema).parquet(path)
+    df = read_files(spark, [path], schema)
     return df.select(F.lit(month).alias("source_month"), *df.columns)
 
 
@@ -178,6 +183,6 @@ def scan_months(spark: SparkSession, base: str, months: list[str], schema: T.Str
         if not path_exists(spark, path):
             raise FileNotFoundError(f"no trip file for month {month}: {path}")
         paths.append(path)
-    df = spark.read.schema(schema).parquet(*paths)
-    month = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})\.parquet$", 1)
-    return df.select(month.alias("source_month"), *df.columns)
+    df = read_files(spark, paths, schema, file_name_col="_file_name")
+    month = F.regexp_extract(F.col("_file_name"), r"(\d{4}-\d{2})\.parquet$", 1)
+    return df.select(month.alias("source_month"), *schema.names)
