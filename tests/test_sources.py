@@ -127,3 +127,15 @@ def test_sample_and_preview_are_capped_in_file_order(spark, work_dir):
     preview = os.path.join(work_dir, "preview")
     ingest.load_raw_preview(spark, landing, preview, n=5)
     assert sorted(r.source_row_id for r in spark.read.parquet(preview).collect()) == [10, 11, 12, 13, 14]
+
+
+def test_month_file_with_other_stored_types_reads_into_the_declared_schema(spark, work_dir):
+    landing = os.path.join(work_dir, "landing")
+    os.makedirs(landing)
+    trips = edge_trips(spark, rows=[1, 2, 3])
+    as_long = trips.withColumn("passenger_count", F.col("passenger_count").cast("long")).withColumn("VendorID", F.col("VendorID").cast("int"))
+    _write_month(spark, as_long, landing, "2022-05")
+    got = scan_month(spark, landing, "2022-05")
+    assert got.schema["passenger_count"].dataType.simpleString() == "double"
+    assert got.schema["VendorID"].dataType.simpleString() == "bigint"
+    _same(got.drop("source_month"), trips)
