@@ -205,6 +205,7 @@ def test_staged_passenger_count_rounds_half_even(spark):
 def test_text_staging_parses_and_rejects_malformed_text(spark):
     from tripstar.schema import RAW_TEXT_SCHEMA, TRIP_COLUMNS
 
+    # Made-up landing rows, including deliberately malformed text.
     def raw(**values):
         row = {c: "" for c in TRIP_COLUMNS}
         row.update(values)

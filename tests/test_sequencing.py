@@ -13,6 +13,7 @@ from tripstar.operators.sequencing import dense_rank_within, number_rows, sequen
 
 @pytest.fixture(scope="module")
 def skewed(spark):
+    # Made-up rows: a skewed group column, a sort key with NULLs and values with ties.
     rng = random.Random(7)
     rows = []
     for i in range(3000):
