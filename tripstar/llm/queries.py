@@ -5,11 +5,16 @@ They apply the operators of this subpackage to whole tables with production sett
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.llm.components import stored
 from tripstar.llm.jaccard_join import jaccard_components
 from tripstar.llm.line_dedup import drop_shared_lines
+from tripstar.llm.token_files import read_token_index, write_tokens
+from tripstar.session import new_work_path
 from tripstar.sources.files import table_path
 
 
@@ -26,3 +31,20 @@ def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that three or more documents share, as counts and a digest."""
     kept = drop_shared_lines(_table(spark, tables_dir, "documents"), min_docs=3, min_chars=20)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_index(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Write documents as token files under the shared folder and read their index back.
+
+    ``tokenizer_file`` defaults to the 49k word vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        tokenizer = f.read()
+    folder = new_work_path(spark, "tokens")
+    files = stored(spark, write_tokens(docs, folder, tokenizer, end_id=1, vocabulary=49408), "token-files")
+    return read_token_index(spark, folder, files)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token ids in binary files: its place, length and checksum, read back from them."""
+    return token_index(spark, _table(spark, tables_dir, "documents"))
