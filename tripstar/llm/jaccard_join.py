@@ -5,8 +5,9 @@ of several independent hash functions puts a document under the smallest hash of
 documents of similarity s share a block with probability s per function (a link at 0.8 is in none of
 16 blocks once in 10**11). Inside a block, a signature tree finds the links: members lie in order of
 size, every node holds the OR of its members' shingle bitmaps and their range of sizes, and a
-traversal of node pairs drops a pair as soon as the largest possible overlap is too small or both
-nodes are one component already. Surviving pairs are compared exactly.
+traversal of node pairs drops a pair as soon as the largest possible overlap is too small. Bitmaps are
+a sixteenth of the shingle sets, so only they travel to all blocks; the sets follow for members with a
+surviving partner, and a second traversal compares those exactly.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ FAN_OUT = 8
 #: Larger blocks are dealt out as pairs of tiles of about this many members.
 TILE = 4096
 
+#: Hash functions whose blocks are joined together, as [from, to).
+ROUNDS = ((0, 1), (1, 64))
+
 _seeds = np.random.Generator(np.random.PCG64(5)).integers(0, 2**63, (2, 64), dtype=np.uint64)
 _FACTORS, _TERMS = _seeds[0] * np.uint64(2) + np.uint64(1), _seeds[1]
 
@@ -55,13 +59,22 @@ def _signatures(batches, words: int, functions: int):
         )
 
 
+def _bitmap(found: np.ndarray) -> np.ndarray:
+    """One bit per shingle, in a power of two of at least four bits per shingle."""
+    bits = 1 << max(6, (4 * len(found) - 1).bit_length())
+    where = np.zeros(bits, bool)
+    where[(found & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(where, bitorder="little").view(np.uint64)
+
+
 def _shingle_sets(batches, words: int):
     for batch in batches:
         sets = list(_distinct_sets(batch["text"], words))
         keys = [_set_key(s) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1)), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["doc_id", "key_a", "key_b", "shingles"],
+            [batch["doc_id"], *(pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1)), pa.array([len(s) for s in sets], pa.int64())]
+            + [pa.array([f(s).tobytes() for s in sets], pa.binary()) for f in (_bitmap, np.asarray)],
+            ["doc_id", "key_a", "key_b", "size", "bitmap", "shingles"],
         )
 
 
@@ -83,20 +96,12 @@ class _Groups:
         return self.parent
 
 
-def _bitmap(found: np.ndarray, bits: int) -> np.ndarray:
-    where = np.zeros(bits, bool)
-    where[(found & np.uint64(bits - 1)).astype(np.int64)] = True
-    return np.packbits(where, bitorder="little").view(np.uint64)
-
-
-def _tree(members: np.ndarray, sets: list[np.ndarray], bits: int) -> list[dict]:
+def _tree(maps: np.ndarray, size: np.ndarray) -> list[dict]:
     """Levels from the members up to one root; each has bitmaps, size ranges and spare overlap.
 
     Shingles may share a bit, so common bits can undercount an overlap by a member's ``spare``: its
     shingles beyond the bits that it sets.
     """
-    maps = np.stack([_bitmap(sets[i], bits) for i in members])
-    size = np.array([len(sets[i]) for i in members])
     levels = [{"map": maps, "low": size, "high": size, "spare": size - np.bitwise_count(maps).sum(1, dtype=np.int64)}]
     while len(levels[-1]["low"]) > 1:
         below, starts = levels[-1], np.arange(0, len(levels[-1]["low"]), FAN_OUT)
@@ -133,70 +138,89 @@ def _surviving_pairs(x: list[dict], y: list[dict], share: float, depth: int, i:
         yield from _surviving_pairs(x, y, share, depth - 1, pairs // top_b, pairs % top_b, same)
 
 
-def _link_block(ids: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _likely_pairs(size: np.ndarray, maps: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of members of one block that may reach the similarity, in batches, each with a rank."""
+    order, width = np.argsort(size, kind="stable"), np.array([len(m) for m in maps])
+    classes = {int(w): order[width[order] == w] for w in np.unique(width)}
+    for words, members in classes.items():
+        flat = np.stack([maps[i] for i in members])
+        own = _tree(flat, size[members])
+        partners = [(members, own, True)]
+        if (wider := classes.get(2 * words)) is not None:
+            # a wider bitmap folds onto a narrower one by OR of its halves
+            folded = np.stack([maps[i][:words] | maps[i][words:] for i in wider])
+            partners.append((wider, _tree(folded, size[wider]), False))
+        for others, tree, same in partners:
+            start = np.zeros(1, np.int64)
+            for a, b, rank in _surviving_pairs(own, tree, percent / 100, max(len(own), len(tree)) - 1, start, start, same):
+                yield members[a], others[b], rank
+
+
+def _link_block(labels: np.ndarray, size: np.ndarray, maps: list[np.ndarray], sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Join the members of one block; returns each member's group as a position."""
     groups = _Groups(labels)
-    size = np.array([len(s) for s in sets])
-    order = np.lexsort((ids, size))
-    width = 1 << np.ceil(np.log2(np.maximum(64, 4 * size[order]))).astype(np.int64)
-    classes = {int(w): order[width == w] for w in np.unique(width)}
-    for bits, members in classes.items():
-        own = _tree(members, sets, bits)
-        others = [(members, own, True)]
-        if (wider := classes.get(2 * bits)) is not None:
-            others.append((wider, _tree(wider, sets, bits), False))  # bitmaps must be of one length
-        for partners, tree, same in others:
-            depth = max(len(own), len(tree)) - 1
-            start = np.zeros(1, np.int64)
-            for a, b, likely in _surviving_pairs(own, tree, percent / 100, depth, start, start, same):
-                a, b = members[a], partners[b]
-                roots = groups.roots()
-                apart = np.flatnonzero(roots[a] != roots[b])
-                for k in apart[np.argsort(-likely[apart], kind="stable")]:
-                    i, j = int(a[k]), int(b[k])
-                    if (p := groups.root(i)) != (q := groups.root(j)):
-                        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                        if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                            groups.parent[max(p, q)] = min(p, q)
+    for a, b, rank in _likely_pairs(size, maps, percent):
+        roots = groups.roots()
+        apart = np.flatnonzero(roots[a] != roots[b])
+        for k in apart[np.argsort(-rank[apart], kind="stable")]:
+            i, j = int(a[k]), int(b[k])
+            if (p := groups.root(i)) != (q := groups.root(j)):
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                    groups.parent[max(p, q)] = min(p, q)
     return groups.roots()
 
 
-def _block_links(batches, percent: int):
-    """Links (id, other) that join the members of each block into its groups."""
+def _column(values: pa.ChunkedArray):
+    return [np.frombuffer(x, np.uint64) for x in values.to_pylist()] if pa.types.is_binary(values.type) else values.to_numpy()
+
+
+def _blocks(batches, columns: list[str]):
+    """Whole blocks of more than one label, each as (table rows, numpy columns)."""
     for table in whole_groups(batches, "block"):
-        block, ids, labels = (table[c].to_numpy() for c in ("block", "doc_id", "label"))
-        packed, (a, b) = table["shingles"].to_pylist(), ([], [])
-        cuts = np.flatnonzero(np.diff(block, prepend=block[0] - 1 if len(block) else 0))
+        block = table["block"].to_numpy()
+        cuts = np.flatnonzero(np.diff(block, prepend=block[0] - 1))
         for lo, hi in zip(cuts, [*cuts[1:], len(block)], strict=True):
-            if labels[lo:hi].min() == labels[lo:hi].max():
-                continue
-            roots = _link_block(ids[lo:hi], labels[lo:hi], [np.frombuffer(p, np.uint64) for p in packed[lo:hi]], percent)
-            part = ids[lo:hi]
-            moved = part != part[roots]
-            a.append(part[moved])
-            b.append(part[roots][moved])
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["id", "other"])
+            rows = table.slice(lo, hi - lo)
+            values = [_column(rows[c]) for c in columns]
+            if values[0].min() < values[0].max():
+                yield rows, values
+
+
+def _with_partners(batches, percent: int):
+    """Members that may be similar to a member of another label in their block."""
+    for rows, (labels, size, maps) in _blocks(batches, ["label", "size", "bitmap"]):
+        found = np.zeros(len(labels), bool)
+        for a, b, _ in _likely_pairs(size, maps, percent):
+            apart = labels[a] != labels[b]
+            found[a[apart]] = found[b[apart]] = True
+        if found.any():
+            yield from rows.drop_columns(["size", "bitmap"]).filter(pa.array(found)).to_batches()
+
+
+def _block_links(batches, percent: int):
+    """Links (id, other) that join the members of each block into its groups."""
+    for rows, (labels, ids, size, maps, sets) in _blocks(batches, ["label", "doc_id", "size", "bitmap", "shingles"]):
+        other = ids[_link_block(labels, size, maps, sets, percent)]
+        moved = ids != other
+        yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(other[moved])], ["id", "other"])
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Traverse all blocks of (at, value, doc_id, key_a, key_b, label), large ones as pairs of tiles."""
+    key = ["doc_id", "key_a", "key_b"]
     counts = members.groupBy("at", "value").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
     tiles = F.ceil(F.col("n") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
-    open_ = (
+    members = (
         members.join(counts.where("low < high").drop("low", "high"), ["at", "value"])
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
         .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(F.xxhash64("at", "value", F.least("own", "tile"), F.greatest("own", "tile")).alias("block"), "doc_id", "key_a", "key_b", "label")
-    )
-    return (
-        open_.join(sets, ["doc_id", "key_a", "key_b"])
-        .select("block", "doc_id", "label", "shingles")
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(lambda batches: _block_links(batches, percent), "id long, other long")
+        .select(F.xxhash64("at", "value", F.least("own", "tile"), F.greatest("own", "tile")).alias("block"), *key, "label")
     )
+    by_block = lambda df: df.repartition("block").sortWithinPartitions("block")
+    hopeful = by_block(members.join(sets.drop("shingles"), key)).select("block", *key, "label", "size", "bitmap")
+    hopeful = hopeful.mapInArrow(lambda b: _with_partners(b, percent), members.schema)
+    return by_block(hopeful.join(sets, key)).mapInArrow(lambda b: _block_links(b, percent), "id long, other long")
 
 
 def jaccard_components(spark: SparkSession, docs: DataFrame, percent: int = 80, words: int = 5, functions: int = 16) -> DataFrame:
@@ -220,14 +244,22 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, percent: int = 80,
     members = stored(spark, members.join(shared, ["at", "value"]), "blocks")
 
     wanted = broadcast_if_small(members.select("doc_id").distinct())
-    sets = texts.join(wanted, "doc_id").mapInArrow(lambda b: _shingle_sets(b, words), "doc_id long, key_a long, key_b long, shingles binary")
+    sets = texts.join(wanted, "doc_id").mapInArrow(
+        lambda b: _shingle_sets(b, words), "doc_id long, key_a long, key_b long, size long, bitmap binary, shingles binary"
+    )
     sets = stored(spark, sets, "shingle-sets")
 
-    # The first function's blocks join most copies; the others then only look at what is still apart.
-    first = stored(spark, _links(members.where("at = 0").withColumn("label", F.col("doc_id")), sets, percent), "links")
-    label = first.groupBy(F.col("id").alias("doc_id")).agg(F.min("other").alias("label"))
-    rest = members.where("at > 0").join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    found = connected_components(spark, first.union(_links(rest, sets, percent)))
+    # Each round joins blocks of further functions; later rounds only look at what is still apart.
+    found = None
+    for low, high in ROUNDS:
+        now = members.where((F.col("at") >= low) & (F.col("at") < high))
+        if found is None:
+            now = now.withColumn("label", F.col("doc_id"))
+        else:
+            label = found.select(F.col("id").alias("doc_id"), F.col("component").alias("label"))
+            now = now.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+        new = _links(now, sets, percent)
+        found = connected_components(spark, new if found is None else found.union(new))
 
     classes = classes.select(*key, F.col("doc_id").alias("id")).join(found, "id", "left")
     classes = classes.select(*key, F.coalesce("component", "id").alias("class_component"))
