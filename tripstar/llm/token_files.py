@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,40 +29,53 @@ from tripstar.llm.elias_fano import EliasFano, encode
 
 _FOOTER = struct.Struct("<qqqqB4s")
 _MAGIC = b"TOK1"
-_MARKS = b".,;:!?"
+_CLOSING_MARKS = re.compile(rb"(?<=[a-z])([.,;:!?]+)(?=[\x20\x09-\x0D]|$)")
+#: Words that a worker remembers, about 200 bytes each, before it starts anew.
+_KNOWN_WORDS = 1_000_000
 
 
-class _WordIds(dict):
-    """Ids of each word as bytes. Words repeat, so most texts are put together from known words.
+class _Letters(dict):
+    """How the tokenizer spells a letter for its model, by code point."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelling = self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+        return spelling
 
-    The tokenizers served here split at white space and between letters and punctuation and fold case,
-    which lets a word's closing marks and capitals be looked up apart.
-    """
+
+class _WordIds(dict):
+    """Ids of each word as bytes. Words repeat, so most texts are put together from known words."""
 
     def __init__(self, tokenizer: Tokenizer, kind: str):
         super().__init__()
-        self.tokenizer, self.kind, self.plain = tokenizer, kind, {}
+        self.tokenizer, self.letters = tokenizer, _Letters(tokenizer)
+        self.pack = lambda ids: struct.pack(f"<{len(ids)}{'H' if kind == '<u2' else 'I'}", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_MARKS)
-        if b"<" in word or not stem.decode()[-1:].isalnum():
-            parts = [word]  # a special token perhaps, or marks that stay together
-        else:
-            parts = [stem.lower(), word[len(stem) :]] if len(stem) < len(word) else [stem.lower()]
-        ids = b"".join(self._plain(p) for p in parts)
-        if len(self) >= 300_000:
+        if len(self) >= _KNOWN_WORDS:
             self.clear()
-        self[word] = ids
+        self[word] = ids = self.pack(self._encode(word.decode()))
         return ids
 
-    def _plain(self, part: bytes) -> bytes:
-        ids = self.plain.get(part)
-        if ids is None:
-            if len(self.plain) >= 600_000:
-                self.plain.clear()
-            ids = np.array(self.tokenizer.encode(part.decode(), add_special_tokens=False).ids, self.kind).tobytes()
-            self.plain[part] = ids
-        return ids
+    def _encode(self, word: str) -> list[int]:
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            # nothing to normalise or split: the model alone gives the same ids in a quarter of the time
+            return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.letters))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def of_text(self, text: str) -> bytes:
+        """Ids of a whole text.
+
+        The tokenizers served here fold case and split at white space and between letters and marks, so
+        capitals and closing marks are taken off first, unless the text may hold a special token.
+        """
+        data = text.encode()
+        if b"<" not in data:
+            data = _CLOSING_MARKS.sub(rb" \1", data.lower())
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +99,7 @@ def _write(batches, tokenizer_json: str, kind: str, end_id: int, folder: str):
             missing += batch["doc_id"].null_count
             doc_ids.append(batch["doc_id"].drop_null().to_numpy())
             for text in batch["text"]:
-                ids = b"".join(map(words.__getitem__, (text.as_py() or "").encode().split())) + end
+                ids = words.of_text(text.as_py() or "") + end
                 lengths.append(len(ids))
                 out.write(ids)
         bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64) // np.dtype(kind).itemsize
