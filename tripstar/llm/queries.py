@@ -10,9 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.llm.chat_format import rotate_perspectives
 from tripstar.llm.components import stored
 from tripstar.llm.jaccard_join import jaccard_components
 from tripstar.llm.line_dedup import drop_shared_lines
+from tripstar.llm.line_quality import quality_score, train_quality
+from tripstar.llm.mixing import mix_sources
+from tripstar.llm.quality_rules import WORD, judge
 from tripstar.llm.token_files import read_token_index, write_tokens
 from tripstar.session import new_work_path
 from tripstar.sources.files import table_path
@@ -48,3 +52,34 @@ def token_index(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as token ids in binary files: its place, length and checksum, read back from them."""
     return token_index(spark, _table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the documents, by a checksum of their ids, is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    weights = train_quality(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality_score(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the counts behind the quality rules and whether it is kept."""
+    return judge(spark, _table(spark, tables_dir, "documents"))
+
+
+def with_size(docs: DataFrame) -> DataFrame:
+    """Add ``size``, the number of words of the text."""
+    return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its source's target and the words that the mix takes of it."""
+    sized = with_size(_table(spark, tables_dir, "documents")).select("doc_id", "source", "size")
+    mixed = mix_sources(spark, sized)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation in chat markup, once from each participant's point of view."""
+    return rotate_perspectives(_table(spark, tables_dir, "conversations"))
