@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.chat_format import rotate_perspectives
 from tripstar.llm.components import stored
+from tripstar.llm.html_text import extracted_text, train_tree
 from tripstar.llm.jaccard_join import jaccard_components
 from tripstar.llm.line_dedup import drop_shared_lines
 from tripstar.llm.line_quality import quality_score, train_quality
@@ -83,3 +84,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation in chat markup, once from each participant's point of view."""
     return rotate_perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, with its length in code points."""
+    text = extracted_text(F.col("html"), train_tree(spark))
+    return _table(spark, tables_dir, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
