@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.chat_format import rotate_perspectives
 from tripstar.llm.components import stored
+from tripstar.llm.decontamination import contaminated
 from tripstar.llm.html_text import extracted_text, train_tree
 from tripstar.llm.jaccard_join import jaccard_components
 from tripstar.llm.line_dedup import drop_shared_lines
@@ -90,3 +91,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, with its length in code points."""
     text = extracted_text(F.col("html"), train_tree(spark))
     return _table(spark, tables_dir, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item or a near copy of one, with the items."""
+    return contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
