@@ -14,6 +14,7 @@ from tripstar.llm.chat_format import rotate_perspectives
 from tripstar.llm.components import stored
 from tripstar.llm.decontamination import contaminated
 from tripstar.llm.html_text import extracted_text, train_tree
+from tripstar.llm.interpolated_lm import text_likelihoods
 from tripstar.llm.jaccard_join import jaccard_components
 from tripstar.llm.line_dedup import drop_shared_lines
 from tripstar.llm.line_quality import quality_score, train_quality
@@ -96,3 +97,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item or a near copy of one, with the items."""
     return contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth, by a checksum of the ids, is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scored = text_likelihoods(spark, _table(spark, tables_dir, "documents").withColumn("train", ~held_out))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
