@@ -20,7 +20,7 @@ from tripstar.llm.components import stored
 from tripstar.llm.hashing import mix, word_hashes
 
 BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 8 << 20
 #: One block in so many gives the counts that the mixture weights are learned on.
 TUNING_SHARE = 10
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -84,8 +84,7 @@ def _answers(bucket: pa.Table) -> pa.Table:
     keys = [_unpack(k) for k in bucket["keys"].to_pylist()]
     counts = np.concatenate([_unpack(c) for c in bucket["counts"].to_pylist()])
     distinct, of = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.zeros(len(distinct), np.uint64)
-    np.add.at(totals, of, counts)
+    totals = np.bincount(of, counts, len(distinct)).astype(np.int64)  # exact up to 2**53
     ends = np.cumsum([len(k) for k in keys])
     answers = [_pack(totals[x]) for x in np.split(of, ends[:-1])]
     once = [1] + [0] * (len(keys) - 1)
