@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.llm.components import stored
 from tripstar.llm.quality_rules import WORD
 from tripstar.operators.joins import broadcast_if_small
 
@@ -76,7 +77,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     lost = (1 - similarity) / (1 + similarity) * size
     starts = hits.groupBy("doc_id", start.alias("start"), "n", (F.col("pos") - F.col("at")).alias("shift")).agg(F.count("*").alias("hits"))
     starts = starts.where(F.col("hits") >= F.floor((size - lost) / (lost / 4 + 3))).select("doc_id", "start", "n").distinct()
+    starts = stored(docs.sparkSession, starts, "windows")  # the costly scan runs once
     windows = texts.join(broadcast_if_small(starts), "doc_id").select("doc_id", "n", F.expr("slice(words, start + 1, n)").alias("window"))
+    windows = stored(docs.sparkSession, windows, "windows")
 
     # Copies of a passage are compared once.
     index = lambda df, words: df.withColumn("print", _fingerprint(F.col(words))).withColumn("block", F.explode(_blocks(F.col("print"), RADIUS)))
