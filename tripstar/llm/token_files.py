@@ -31,7 +31,7 @@ _FOOTER = struct.Struct("<qqqqB4s")
 _MAGIC = b"TOK1"
 _CLOSING_MARKS = re.compile(rb"(?<=[a-z])([.,;:!?]+)(?=[\x20\x09-\x0D]|$)")
 #: Words that a worker remembers, about 200 bytes each, before it starts anew.
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 500_000
 
 
 class _Letters(dict):
