@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from tripstar.schema import REDELIVERIES_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA
 
 MONTH_FILE_PATTERN = "yellow_tripdata_{month}.parquet"
+# Where a delivered file lacks these columns, the file itself tells them.
+_FROM_METADATA = {"source_row_id": "_metadata.row_index", "source_file": "_metadata.file_name"}
 _MONTH = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
 
@@ -41,10 +44,6 @@ def months_between(first: str, last: str) -> list[str]:
     return out
 
 
-def _cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Every row and column of one Parquet file or folder, optionally read with a declared schema."""
     reader = spark.read
@@ -89,40 +88,38 @@ def read_files(spark: SparkSession, paths: list[str], schema: T.StructType, file
     double in the next). One schema-merge pass over the footers settles the usual case; when the
     stored types conflict, files are grouped by their own schema, each group is read with its own
     types and cast to ``schema``, and the groups are unioned, so no file is re-typed silently and
-    no file fails the read. Either way the data is read in a single scan. A column missing from a
-    file reads as NULL. ``file_name_col`` adds each row's file name.
+    no file fails the read. Either way the data is read in a single scan. Column names match without
+    regard to case, and columns outside ``schema`` follow after its own. A column missing from a file
+    reads as NULL, except that ``source_row_id`` and ``source_file`` then give the row's position in its
+    file and the file's name. ``file_name_col`` adds each row's file name.
     """
-    wanted = {f.name for f in schema.fields}
-    groups: dict[str, list[str]] = {}
-    stored: dict[str, T.StructType] = {}
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
     try:
         # Usual case, one pass over the footers: the files agree (or merge losslessly).
         merged = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-        kept = T.StructType([f for f in merged.fields if f.name in wanted])
-        groups[kept.simpleString()] = list(paths)
-        stored[kept.simpleString()] = kept
-    except Exception:
-        # Conflicting physical types (any other read problem resurfaces below, file by file):
-        # group the files by their own schema.
+        groups[""] = (merged, list(paths))
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
         for path in paths:
-            file_schema = spark.read.parquet(path).schema
-            kept = T.StructType([f for f in file_schema.fields if f.name in wanted])
-            groups.setdefault(kept.simpleString(), []).append(path)
-            stored[kept.simpleString()] = kept
-    parts = []
-    for key, group in groups.items():
-        df = spark.read.schema(stored[key]).parquet(*group)
-        present = {f.name for f in stored[key].fields}
-        cols = [
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
+            stored = spark.read.parquet(path).schema
+            groups.setdefault(stored.simpleString(), (stored, []))[1].append(path)
+    out = None
+    for stored, group in groups.values():
+        df = spark.read.schema(stored).parquet(*group)
+        present = {f.name.lower(): f.name for f in stored.fields}
+        cols = []
+        for f in schema.fields:
+            value = F.col(f"`{present[f.name.lower()]}`") if f.name.lower() in present else F.lit(None)
+            if f.name in _FROM_METADATA:
+                value = F.when(value.isNull(), F.col(_FROM_METADATA[f.name])).when(value.isNotNull(), value)
+            cols.append(value.cast(f.dataType).alias(f.name))
+        declared = {f.name.lower() for f in schema.fields}
+        cols += [F.col(f"`{name}`") for low, name in present.items() if low not in declared]
         if file_name_col:
             cols.append(F.col("_metadata.file_name").alias(file_name_col))
-        parts.append(df.select(cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = df.select(cols)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
 
@@ -185,4 +182,4 @@ def scan_months(spark: SparkSession, base: str, months: list[str], schema: T.Str
         paths.append(path)
     df = read_files(spark, paths, schema, file_name_col="_file_name")
     month = F.regexp_extract(F.col("_file_name"), r"(\d{4}-\d{2})\.parquet$", 1)
-    return df.select(month.alias("source_month"), *schema.names)
+    return df.select(month.alias("source_month"), *[c for c in df.columns if c != "_file_name"])

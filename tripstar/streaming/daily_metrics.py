@@ -22,7 +22,7 @@ from tripstar.streaming.file_ingest import trip_file_stream
 _VERSION = re.compile(r"^v(\d{12})$")
 
 
-def stream_daily_metrics(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def stream_daily_metrics(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Consume every file of ``landing`` not seen before, updating the daily table at ``target``."""
     rows = clean_basic(trip_file_stream(spark, landing, files_per_batch=files_per_batch))
     daily = rows.groupBy(day_start("tpep_pickup_datetime").alias("trip_date")).agg(

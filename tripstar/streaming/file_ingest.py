@@ -9,17 +9,18 @@ from tripstar.operators.cleaning import clean_basic
 from tripstar.schema import TRIPS_SCHEMA
 
 
-def trip_file_stream(spark: SparkSession, landing: str, schema: T.StructType = TRIPS_SCHEMA, files_per_batch: int = 1) -> DataFrame:
-    """The ``*.parquet`` files of ``landing`` as a stream, read with one declared schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def trip_file_stream(spark: SparkSession, landing: str, schema: T.StructType = TRIPS_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
+    """The ``*.parquet`` files of ``landing`` as a stream, read with one declared schema.
+
+    A file is read whatever its modification time, so a late copy of an old file is not skipped.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet").option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def ingest_new_files(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def ingest_new_files(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Clean and append every file of ``landing`` not consumed before, then stop.
 
     The checkpoint records consumed files and the Parquet sink's log records committed batches, so

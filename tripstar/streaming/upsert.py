@@ -20,7 +20,7 @@ __all__ = ["compact", "month_sources", "read_latest", "stream_upsert_redeliverie
 
 
 def stream_upsert_redeliveries(
-    spark: SparkSession, landing: str, initial_table: str, table_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, initial_table: str, table_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Merge every redelivery file of ``landing`` not consumed before into the table rooted at
     ``table_root`` (starting from ``initial_table``), then stop."""
