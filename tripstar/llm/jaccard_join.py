@@ -35,28 +35,29 @@ _seeds = np.random.Generator(np.random.PCG64(5)).integers(0, 2**63, (2, 64), dty
 _FACTORS, _TERMS = _seeds[0] * np.uint64(2) + np.uint64(1), _seeds[1]
 
 
-def _distinct_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    for _, hashes, bounds in word_hashes(texts):
-        for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
-            yield np.unique(shingles(hashes[lo:hi], words))
+def _distinct_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Yield (first row, distinct shingles of each text), a slice of texts at a time."""
+    for row, hashes, bounds in word_hashes(texts):
+        yield row, [np.unique(shingles(hashes[lo:hi], words)) for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def _set_key(found: np.ndarray) -> tuple[int, int]:
     return int(found.sum(dtype=np.uint64).view(np.int64)), int(mix(found ^ np.uint64(1)).sum(dtype=np.uint64).view(np.int64))
 
 
+def _keyed(ids: pa.Array, sets: list[np.ndarray]) -> list[pa.Array]:
+    """Columns doc_id, key_a, key_b and the size of each set."""
+    keys = [_set_key(s) for s in sets]
+    return [ids, *(pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1)), pa.array([len(s) for s in sets], pa.int64())]
+
+
 def _signatures(batches, words: int, functions: int):
-    factors, terms = _FACTORS[:functions], _TERMS[:functions]
+    hashers = list(zip(_FACTORS[:functions], _TERMS[:functions], strict=True))
     for batch in batches:
-        rows = []
-        for found in _distinct_sets(batch["text"], words):
-            least = [np.min(found * f + t) for f, t in zip(factors, terms, strict=True)] if len(found) else []
-            rows.append((len(found), *_set_key(found), np.array(least, np.uint64).view(np.int64)))
-        n, a, b, least = zip(*rows, strict=True) if rows else ([], [], [], [])
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(least, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "key_a", "key_b", "least"],
-        )
+        for row, sets in _distinct_sets(batch["text"], words):
+            least = [np.array([np.min(s * f + t) for f, t in hashers] if len(s) else [], np.uint64).view(np.int64) for s in sets]
+            columns = [*_keyed(batch["doc_id"].slice(row, len(sets)), sets), pa.array(least, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key_a", "key_b", "n_shingles", "least"])
 
 
 def _bitmap(found: np.ndarray) -> np.ndarray:
@@ -69,13 +70,10 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 
 def _shingle_sets(batches, words: int):
     for batch in batches:
-        sets = list(_distinct_sets(batch["text"], words))
-        keys = [_set_key(s) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1)), pa.array([len(s) for s in sets], pa.int64())]
-            + [pa.array([f(s).tobytes() for s in sets], pa.binary()) for f in (_bitmap, np.asarray)],
-            ["doc_id", "key_a", "key_b", "size", "bitmap", "shingles"],
-        )
+        for row, sets in _distinct_sets(batch["text"], words):
+            packed = [pa.array([f(s).tobytes() for s in sets], pa.binary()) for f in (_bitmap, np.asarray)]
+            columns = [*_keyed(batch["doc_id"].slice(row, len(sets)), sets), *packed]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key_a", "key_b", "size", "bitmap", "shingles"])
 
 
 class _Groups:
@@ -171,8 +169,16 @@ def _link_block(labels: np.ndarray, size: np.ndarray, maps: list[np.ndarray], se
     return groups.roots()
 
 
-def _column(values: pa.ChunkedArray):
-    return [np.frombuffer(x, np.uint64) for x in values.to_pylist()] if pa.types.is_binary(values.type) else values.to_numpy()
+def _column(values: pa.ChunkedArray) -> np.ndarray | list[np.ndarray]:
+    """Numbers as one array; binary values as an array each, which share the column's memory."""
+    if not pa.types.is_binary(values.type):
+        return values.to_numpy()
+    found = []
+    for chunk in values.chunks:
+        _, offsets, data = chunk.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+        found += [np.frombuffer(data, np.uint64, (hi - lo) // 8, lo) for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
+    return found
 
 
 def _blocks(batches, columns: list[str]):
@@ -234,7 +240,7 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, percent: int = 80,
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = texts.mapInArrow(
-        lambda batches: _signatures(batches, words, functions), "doc_id long, n_shingles long, key_a long, key_b long, least array<long>"
+        lambda batches: _signatures(batches, words, functions), "doc_id long, key_a long, key_b long, n_shingles long, least array<long>"
     )
     signed = stored(spark, signed, "signatures")
     key = ["key_a", "key_b"]
