@@ -6,8 +6,6 @@ from tripstar.functions.columns import (
     duration_minutes,
     exact_mean,
     exact_sum,
-    exact_units,
-    from_units,
     hour_start,
     surrogate_key,
     weekday,
@@ -30,8 +28,6 @@ __all__ = [
     "duration_minutes",
     "exact_mean",
     "exact_sum",
-    "exact_units",
-    "from_units",
     "failed_rule_names",
     "hour_start",
     "surrogate_key",

@@ -6,13 +6,16 @@ day and hour buckets never depend on the session time zone or a daylight-saving
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Money and distances are summed exactly, then reported as doubles: double sums depend on the
-# order rows arrive in, exact sums do not. Values are summed as whole numbers of 1/10,000 (every
-# stored cent value is such a number), which is exact and stays in fast 64-bit arithmetic.
+# order rows arrive in, exact sums do not. Values below SMALL with up to four decimal places are
+# summed as whole numbers of 1/10,000 in fast 64-bit arithmetic, all others below HUGE as decimals.
 EXACT_SCALE = 10_000
+SMALL, HUGE = 1e5, 1e20
 
 # Text that stands for a NULL part of a surrogate key.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
@@ -55,33 +58,25 @@ def surrogate_key(*cols) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def _finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
-def exact_units(c) -> Column:
-    """A finite value as a whole number of 1/10,000 (NULL for NULL, NaN and infinities)."""
-    x = _col(c)
-    return F.when(_finite(x), F.rint(x * F.lit(float(EXACT_SCALE))).cast("long"))
-
-
-def from_units(units: Column) -> Column:
-    """A sum of 1/10,000 units as the nearest double."""
-    return units.cast("double") / F.lit(float(EXACT_SCALE))
+def exact_sum(c, window: WindowSpec | None = None) -> Column:
+    """Aggregate (or window function): exact sum of a double column, given as double.
 
-
-def exact_sum(c) -> Column:
-    """Aggregate: exact sum of a double column, given as double.
-
-    A NaN or infinite input makes the plain IEEE sum the answer (NaN or an infinity), as it would be
-    in any double arithmetic; otherwise the sum is exact and independent of row order.
+    Values count to eleven decimal places, whatever their order. A NaN, an infinity or a value from
+    1e20 up makes the plain double sum the answer.
     """
     x = _col(c)
-    n_special = F.count_if(x.isNotNull() & ~_finite(x))
-    return F.when(n_special > 0, F.sum(x)).otherwise(from_units(F.sum(exact_units(x))))
-
-
-def exact_mean(c) -> Column:
-    """Aggregate: mean over the non-NULL values, from the exact sum; NULL for no values."""
-    x = _col(c)
-    return F.try_divide(exact_sum(x), F.count(x).cast("double"))
+    total = lambda v: F.sum(v) if window is None else F.sum(v).over(window)
+    exact = ~F.isnan(x) & (F.abs(x) < HUGE)
+    units = F.rint(x * F.lit(float(EXACT_SCALE)))
+    small = (F.abs(x) < SMALL) & (units / F.lit(float(EXACT_SCALE)) == x)
+    n_plain = total(F.when(x.isNotNull() & ~exact, 1))
+    in_units = total(F.when(small, units.cast("long")))
+    others = total(F.when(exact & ~small, x.cast("decimal(34,12)")))
+    both = F.coalesce(in_units, F.lit(0)).cast("decimal(20,0)") * F.lit(Decimal("0.0001")) + others
+    return F.when(n_plain > 0, total(x)).when(others.isNotNull(), both.cast("double")).otherwise(in_units.cast("double") / F.lit(float(EXACT_SCALE)))
+
+
+def exact_mean(c, window: WindowSpec | None = None) -> Column:
+    """Aggregate (or window function): mean over the non-NULL values, from the exact sum; NULL for no values."""
+    n = F.count(_col(c)) if window is None else F.count(_col(c)).over(window)
+    return F.try_divide(exact_sum(c, window), n.cast("double"))

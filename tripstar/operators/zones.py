@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.columns import exact_sum, exact_units, from_units
+from tripstar.functions.columns import exact_mean, exact_sum
 from tripstar.operators.sequencing import rank_within_group
 
 
@@ -20,19 +20,11 @@ def daily_zone_revenue(star: DataFrame) -> DataFrame:
     return star.groupBy("date", "zone").agg(exact_sum("total_amount").alias("total_revenue"))
 
 
-def _exact_window_mean(value: str, window) -> F.Column:
-    x = F.col(value)
-    special = F.count_if(x.isNotNull() & (F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))).over(window)
-    total = from_units(F.sum(exact_units(x)).over(window))
-    exact = F.try_divide(total, F.count(x).over(window).cast("double"))
-    return F.when(special > 0, F.avg(x).over(window)).otherwise(exact)
-
-
 def rolling_7d_revenue_by_zone(daily: DataFrame) -> DataFrame:
     """Adds ``rolling_7d_avg_revenue``: mean revenue of the row and up to six earlier rows of the
     zone by date. Days without trips are not filled, so seven rows may span more than a week."""
     w = Window.partitionBy("zone").orderBy("date").rowsBetween(-6, 0)
-    return daily.select("date", "zone", "total_revenue", _exact_window_mean("total_revenue", w).alias("rolling_7d_avg_revenue"))
+    return daily.select("date", "zone", "total_revenue", exact_mean("total_revenue", w).alias("rolling_7d_avg_revenue"))
 
 
 def zone_driver_revenue(zoned: DataFrame) -> DataFrame:
