@@ -19,6 +19,8 @@ from tripstar.schema import VENDOR_ORDER_COLUMNS
 # Order of a vendor's trips; the row id makes fully equal rows (re-sent copies) deterministic.
 VENDOR_ORDER = VENDOR_ORDER_COLUMNS + ["source_row_id"]
 
+MEASURES = ["trip_distance", "fare_amount", "tip_amount"]
+
 
 def daily_metrics(clean: DataFrame) -> DataFrame:
     """Per ``trip_date`` (pickup at midnight; NULL pickups are one day): ``total_trips``,
@@ -37,28 +39,27 @@ def mart_input(clean: DataFrame) -> DataFrame:
     return clean.where(all_rules(MART_RULES))
 
 
-def _with_vendor_sequence(rows: DataFrame, seq: bool, lag: bool) -> DataFrame:
+def _with_vendor_sequence(mart_rows: DataFrame, keep: list[str], seq: bool, lag: bool) -> DataFrame:
     return sequence_within_group(
-        rows,
+        mart_rows.select("source_row_id", *VENDOR_ORDER_COLUMNS),
         "VendorID",
         VENDOR_ORDER,
         seq_col="rn" if seq else None,
         lag_of="fare_amount" if lag else None,
         lag_col="prev_fare_amount",
+        keep=keep,
     )
 
 
 def vendor_trip_sequence(mart_rows: DataFrame) -> DataFrame:
     """``rn``: each trip's position 1..n within its vendor by pickup time (NULL vendor is a group)."""
-    narrow = mart_rows.select("source_row_id", *[c for c in VENDOR_ORDER_COLUMNS])
-    seq = _with_vendor_sequence(narrow, seq=True, lag=False)
+    seq = _with_vendor_sequence(mart_rows, ["source_row_id", "VendorID"], seq=True, lag=False)
     return seq.select("source_row_id", F.col("VendorID").alias("vendor_id"), "rn")
 
 
 def previous_fare(mart_rows: DataFrame) -> DataFrame:
     """``prev_fare_amount``: the fare of the same vendor's preceding trip, across day boundaries."""
-    narrow = mart_rows.select("source_row_id", *[c for c in VENDOR_ORDER_COLUMNS])
-    seq = _with_vendor_sequence(narrow, seq=False, lag=True)
+    seq = _with_vendor_sequence(mart_rows, ["source_row_id", "VendorID"], seq=False, lag=True)
     return seq.select("source_row_id", F.col("VendorID").alias("vendor_id"), "prev_fare_amount")
 
 
@@ -71,8 +72,9 @@ def daily_fare_rank(mart_rows: DataFrame) -> DataFrame:
 def trip_features(mart_rows: DataFrame) -> DataFrame:
     """Per-trip features: day, hour, fare per mile, passengers with 0 for NULL, vendor sequence
     ``rn``, daily ``fare_rank`` and the vendor's ``prev_fare_amount``."""
-    narrow = mart_rows.select("source_row_id", *VENDOR_ORDER_COLUMNS)
-    seq = _with_vendor_sequence(narrow, seq=True, lag=True)
+    seq = _with_vendor_sequence(
+        mart_rows, ["source_row_id", "VendorID", "tpep_pickup_datetime", "passenger_count", *MEASURES], seq=True, lag=True
+    )
     features = seq.select(
         "source_row_id",
         F.col("VendorID").alias("vendor_id"),
@@ -93,8 +95,7 @@ def trip_features(mart_rows: DataFrame) -> DataFrame:
 def summary_rows(mart_rows: DataFrame) -> DataFrame:
     """The per-trip columns the daily summary needs: day, vendor, distance, fare, tip and the
     vendor's previous fare (no sequence number or fare rank, which the summary does not use)."""
-    narrow = mart_rows.select("source_row_id", *VENDOR_ORDER_COLUMNS)
-    seq = _with_vendor_sequence(narrow, seq=False, lag=True)
+    seq = _with_vendor_sequence(mart_rows, ["VendorID", "tpep_pickup_datetime", *MEASURES], seq=False, lag=True)
     return seq.select(
         F.col("VendorID").alias("vendor_id"),
         day_start("tpep_pickup_datetime").alias("trip_date"),

@@ -26,13 +26,15 @@ def _sort_key(c, nulls_last: bool = True) -> Column:
     return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
 
 
-def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None, bucketed: bool = False) -> DataFrame:
+def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None, keep: list[str], bucketed: bool = False) -> DataFrame:
     # Without an explicit count the range shuffle uses the session's shuffle partitions and
     # adaptive execution merges adjacent small ranges, which keeps every range contiguous in order.
     spark = df.sparkSession
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
+    # Columns that only serve the order are not stored.
+    tagged = tagged.select(*keep, _PART, _POS)
     # Fix the partition/position assignment and cut the lineage: the offsets below are computed
     # from these exact rows, and any recomputation reads them back from the shared folder.
     path = new_work_path(spark, "ordered-rows")
@@ -44,14 +46,16 @@ def _tag_in_order(df: DataFrame, order: list[Column], num_partitions: int | None
     buckets = num_partitions or shuffle_partitions(spark)
     name = "tripstar_ordered_" + path.rsplit("-", 1)[-1]
     tagged.write.bucketBy(buckets, _PART).sortBy(_POS).option("path", path).saveAsTable(name)
-    return spark.table(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay, and ``rows`` keeps reading them by bucket
+    return rows
 
 
 def number_rows(df: DataFrame, order_by: list, id_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..N without gaps over the whole frame, in ``order_by`` order
     (ascending, NULLs last). Rows equal in every order column take their ids in either order."""
     order = [_sort_key(c) for c in order_by]
-    tagged = _tag_in_order(df, order, num_partitions)
+    tagged = _tag_in_order(df, order, num_partitions, df.columns)
     # One row per partition: the broadcast side is bounded by the partition count.
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first"))
     before = F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
@@ -69,17 +73,20 @@ def sequence_within_group(
     lag_of: str | None = None,
     lag_col: str = "prev",
     num_partitions: int | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Per group (NULL is one group), ``seq_col`` = position 1, 2, ... in ``order_by`` order
     (ascending, NULLs last) and, when ``lag_of`` is given, ``lag_col`` = that column's value on the
-    group's preceding row (NULL on its first row).
+    group's preceding row (NULL on its first row). ``keep`` names the columns of ``df`` to return (all by default).
 
     Equivalent to ``row_number()`` / ``lag()`` over ``Window.partitionBy(group).orderBy(...)``, but
     a group holding most rows is spread over many tasks instead of one.
     """
+    keep = df.columns if keep is None else keep
+    stored = list(dict.fromkeys([*keep, group_col, *([lag_of] if lag_of else [])]))
     group_key = F.col(group_col)
     order = [_sort_key(group_key), *[_sort_key(c) for c in order_by]]
-    tagged = _tag_in_order(df, order, num_partitions, bucketed=lag_of is not None)
+    tagged = _tag_in_order(df, order, num_partitions, stored, bucketed=lag_of is not None)
 
     # Rows of one group are contiguous inside a partition. Summarise each (partition, group) run:
     # its size, first position and (for the lag) the value on its last row.
@@ -107,7 +114,7 @@ def sequence_within_group(
         offsets,
         (out[_PART] == offsets[_PART]) & group_key.eqNullSafe(offsets["_grp"]),
     )
-    result = [*[out[c] for c in df.columns]]
+    result = [out[c] for c in keep]
     if seq_col is not None:
         result.append((F.col("_before") + (out[_POS] - F.col("_first")) + 1).cast("long").alias(seq_col))
     if lag_of is not None:
@@ -128,7 +135,7 @@ def rank_within_group(df: DataFrame, group_col: str, value_col: str, rank_col: s
     """
     group_key, value = F.col(group_col), F.col(value_col)
     order = [_sort_key(group_key), value.desc_nulls_first()]
-    tagged = _tag_in_order(df, order, num_partitions, bucketed=True)
+    tagged = _tag_in_order(df, order, num_partitions, df.columns, bucketed=True)
     runs = tagged.groupBy(_PART, group_key.alias("_grp")).agg(F.count(F.lit(1)).alias("_n"))
     by_group = Window.partitionBy("_grp").orderBy(_PART)
     before = F.coalesce(F.sum("_n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
