@@ -33,13 +33,21 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     return rows.join(broadcast_if_small(keys), rows[column] == keys["_parent_key"], "left_anti")
 
 
-def _row(table: str, column: str, check: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"),
-        F.col("failures").cast("long").alias("failures"),
-    )
+def _failures(table: str, counts: DataFrame, checks: list[tuple[str, str]]) -> DataFrame:
+    """One row per check from one row of counts, whose columns are in the order of ``checks``."""
+    rows = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), F.col(n).cast("long").alias("failures"))
+        for n, (column, check) in zip(counts.columns, checks, strict=True)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def _key_failures(table: str, df: DataFrame, column: str) -> DataFrame:
+    """The unique and not_null checks of a key column, from its values' counts."""
+    counts = df.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).alias("repeated")
+    missing = F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("missing")
+    return _failures(table, counts.agg(repeated, missing), [(column, "unique"), (column, "not_null")])
 
 
 def quality_report(clean: DataFrame, stg: DataFrame, zones: DataFrame, dim_locations_table: DataFrame, dim_time_table: DataFrame, fact: DataFrame) -> DataFrame:
@@ -54,24 +62,15 @@ def quality_report(clean: DataFrame, stg: DataFrame, zones: DataFrame, dim_locat
         F.count_distinct(F.when(~vendor.isin(1, 2), vendor)).alias("vendor_values"),
         F.count_if(F.col("tpep_pickup_datetime").isNull()).alias("pickup_null"),
     )
-    stg_null = stg.agg(F.count_if(F.col("pickup_loc_id").isNull()).alias("failures"))
-    orphans = check_relationships(stg, "pickup_loc_id", zones, "location_id").agg(F.count(F.lit(1)).alias("failures"))
-    loc_unique = check_unique(dim_locations_table, "location_id").agg(F.count(F.lit(1)).alias("failures"))
-    loc_null = dim_locations_table.agg(F.count_if(F.col("location_id").isNull()).alias("failures"))
-    time_unique = check_unique(dim_time_table, "time_id").agg(F.count(F.lit(1)).alias("failures"))
-    time_null = dim_time_table.agg(F.count_if(F.col("time_id").isNull()).alias("failures"))
-    fact_null = fact.agg(F.count_if(F.col("trip_id").isNull()).alias("failures"))
+    stg_null = stg.agg(F.count_if(F.col("pickup_loc_id").isNull()))
+    orphans = check_relationships(stg, "pickup_loc_id", zones, "location_id").agg(F.count(F.lit(1)))
     parts = [
-        _row("yellow_trips_clean", "VendorID", "not_null", clean_agg.select(F.col("vendor_null").alias("failures"))),
-        _row("yellow_trips_clean", "VendorID", "accepted_values", clean_agg.select(F.col("vendor_values").alias("failures"))),
-        _row("yellow_trips_clean", "tpep_pickup_datetime", "not_null", clean_agg.select(F.col("pickup_null").alias("failures"))),
-        _row("stg_trips", "pickup_loc_id", "not_null", stg_null),
-        _row("stg_trips", "pickup_loc_id", "relationships", orphans),
-        _row("dim_locations", "location_id", "unique", loc_unique),
-        _row("dim_locations", "location_id", "not_null", loc_null),
-        _row("dim_time", "time_id", "unique", time_unique),
-        _row("dim_time", "time_id", "not_null", time_null),
-        _row("fact_trips", "trip_id", "not_null", fact_null),
+        _failures("yellow_trips_clean", clean_agg, [("VendorID", "not_null"), ("VendorID", "accepted_values"), ("tpep_pickup_datetime", "not_null")]),
+        _failures("stg_trips", stg_null.toDF("n"), [("pickup_loc_id", "not_null")]),
+        _failures("stg_trips", orphans.toDF("n"), [("pickup_loc_id", "relationships")]),
+        _key_failures("dim_locations", dim_locations_table, "location_id"),
+        _key_failures("dim_time", dim_time_table, "time_id"),
+        _failures("fact_trips", fact.agg(F.count_if(F.col("trip_id").isNull())).toDF("n"), [("trip_id", "not_null")]),
     ]
     report = parts[0]
     for p in parts[1:]:

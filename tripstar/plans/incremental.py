@@ -184,6 +184,7 @@ def merge_months(spark: SparkSession, updates: DataFrame, version: int, initial_
     merged = upsert_by_key(current, updates)
     (
         merged.withColumn(MONTH_COLUMN, pickup_month(merged))
+        .hint("rebalance", MONTH_COLUMN)  # few files a month, large months split
         .write.mode("overwrite")
         .partitionBy(MONTH_COLUMN)
         .parquet(version_path(table_root, version))
