@@ -399,6 +399,17 @@ def fact_trips_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def fact_trips_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip fact with one row per trip key, after a first load of the trips and a second run that
+    merges the redeliveries."""
+    from tripstar.plans.trip_fact import merge_trip_fact
+    from tripstar.session import new_work_path
+
+    first, second = new_work_path(spark, "trip-fact"), new_work_path(spark, "trip-fact")
+    merge_trip_fact(tables.trips(spark, tables_dir), None, first)
+    return merge_trip_fact(tables.redeliveries(spark, tables_dir), first, second)
+
+
 def upsert_trips_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip table with redeliveries merged by trip key. The merge writes new copies of only the
     pickup months the redeliveries touch; the trips table itself is never overwritten."""
