@@ -4,9 +4,10 @@ import os
 import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tripstar.plans.ingest import ingest_month, load_raw_preview
+from tripstar.plans.ingest import ingest_month, load_drifting_files, load_raw_preview
 from tripstar.schema import REDELIVERIES_SCHEMA, TRIPS_SCHEMA
 from tripstar.sources.files import month_file_name, scan_directory
 from tripstar.streaming.daily_metrics import read_daily_metrics, stream_daily_metrics
@@ -75,3 +76,32 @@ def test_streams_read_a_late_file_with_an_old_date(spark, work_dir, kind):
         assert [x[1] for x in read_daily_metrics(spark, target).collect()] == [8]
     else:  # all made-up rows share one trip key, so the merged table holds the last one
         assert [x.source_row_id for x in read_latest(spark, target, initial).collect()] == [8]
+
+
+def test_drifting_files_keep_every_column_and_place(spark, work_dir):
+    folder = f"{work_dir}/landing"
+    names = [c for c in TRIPS_SCHEMA.names if c not in ("source_row_id", "source_file", "airport_fee", "RatecodeID")]
+    stored = {
+        "2022-01": [F.lit(3).cast("long").alias("RatecodeID")],
+        "2022-02": [F.lit(4.0).alias("RatecodeID"), F.lit(1.25).alias("airport_fee")],
+        "2022-03": [F.lit(5).cast("long").alias("RatecodeID"), F.lit(1.5).alias("Airport_fee"), F.lit("x").alias("cbd fee")],
+    }
+    for month, more in stored.items():
+        write_file(spark, folder, month_file_name(month), (1, 4), columns=[*names, *more])
+    rows = load_drifting_files(spark, folder, f"{work_dir}/all")
+    assert rows.columns == ["source_file", "row_in_file", *TRIPS_SCHEMA.names[2:], "cbd fee"]
+    assert rows.where("row_in_file = trip_distance").count() == 9
+    got = rows.where("row_in_file = 2").orderBy("source_file").select("RatecodeID", "airport_fee", "`cbd fee`").collect()
+    assert [tuple(r) for r in got] == [(3, None, None), (4, 1.25, None), (5, 1.5, "x")]
+
+
+def test_columns_that_differ_only_in_case_are_an_error(spark, work_dir):
+    folder = f"{work_dir}/landing"
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        write_file(spark, folder, month_file_name("2022-01"), (1, 4), columns=["airport_fee", F.lit(1.0).alias("Airport_fee")])
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+    write_file(spark, folder, month_file_name("2022-02"), (1, 4))
+    with pytest.raises(AnalysisException, match="COLUMN_ALREADY_EXISTS"):
+        load_drifting_files(spark, folder, f"{work_dir}/all")

@@ -1,11 +1,13 @@
-"""Delivery audits: late rows, re-sent copies, doubly loaded text rows, changed redeliveries and
-zone names shared by several ids."""
+"""Delivery audits: late rows, re-sent copies, doubly loaded text rows, changed redeliveries, what became
+of every delivered row, and zone names shared by several ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.functions.columns import exact_sum
+from tripstar.functions.rules import STRICT_RULES, all_rules
 from tripstar.operators.joins import null_safe_join_condition
 from tripstar.schema import TRIP_COLUMNS, TRIP_KEY_COLUMNS
 
@@ -124,3 +126,27 @@ def redelivery_kinds(trips: DataFrame, redeliveries: DataFrame) -> DataFrame:
         .otherwise(F.lit("correction"))
     )
     return joined.groupBy("source_file", kind.alias("kind")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def reconcile_fact_load(trips: DataFrame, redeliveries: DataFrame, fact: DataFrame) -> DataFrame:
+    """What became of every delivered row once the fact kept by trip key holds both tables.
+
+    Per source_table and source_file: delivered_rows, rejected_rows (not valid), loaded_rows (in the
+    fact), superseded_rows (valid, but the fact holds another row of their trip) and loaded_amount, the
+    exact total_amount of the loaded rows. A fact row is told by its row id and whether it was redelivered.
+    """
+    columns = ["source_row_id", "source_file", "total_amount", all_rules(STRICT_RULES).alias("valid")]
+    rows = trips.select(F.lit("trips").alias("source_table"), *columns).union(
+        redeliveries.select(F.lit("trip_redeliveries").alias("source_table"), *columns)
+    )
+    held = fact.select(
+        F.when(F.col("redelivered_at").isNull(), "trips").otherwise("trip_redeliveries").alias("source_table"), "source_row_id", F.lit(True).alias("loaded")
+    )
+    loaded = F.col("loaded").isNotNull()
+    return rows.join(held, ["source_table", "source_row_id"], "left").groupBy("source_table", "source_file").agg(
+        F.count("*").alias("delivered_rows"),
+        F.count_if(~F.col("valid")).alias("rejected_rows"),
+        F.count_if(F.col("valid") & ~loaded).alias("superseded_rows"),
+        F.count_if(loaded).alias("loaded_rows"),
+        F.coalesce(exact_sum(F.when(loaded, F.col("total_amount"))), F.lit(0.0)).alias("loaded_amount"),
+    )

@@ -5,8 +5,9 @@ DataFrame; they are the entry points a scheduler or notebook calls."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripstar.operators import audit, cleaning, marts, quality, reports, star, zones
+from tripstar.operators import audit, cleaning, drivers, fares, marts, quality, reports, star, zones
 from tripstar.plans import tables
 
 
@@ -372,6 +373,35 @@ def shared_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.shared_zone_names(tables.zones(spark, tables_dir))
 
 
+def reconcile_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows per file: rejected, superseded or in the fact kept by trip key."""
+    fact = fact_trips_by_key(spark, tables_dir)
+    return audit.reconcile_fact_load(tables.trips(spark, tables_dir), tables.redeliveries(spark, tables_dir), fact)
+
+
+# Drivers and fares ------------------------------------------------------------------------------
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's shifts with revenue and occupied time."""
+    return drivers.driver_shifts(tables.trips(spark, tables_dir))
+
+
+def overlapping_driver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips recorded while another trip of the same driver was running."""
+    return drivers.overlapping_driver_trips(tables.trips(spark, tables_dir))
+
+
+def quote_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes for the trips of the last delivered file, learned from all files before it."""
+    from tripstar.session import new_work_path
+    from tripstar.sources.sinks import materialize_table
+
+    trips = tables.trips(spark, tables_dir)
+    last = F.lit(trips.agg(F.max("source_file")).first()[0])
+    medians = materialize_table(fares.learn_fares(trips.where(F.col("source_file") < last)), new_work_path(spark, "fare-medians"))
+    return fares.quote_fares(trips.where(F.col("source_file") == last), medians)
+
+
 # Jobs that write tables ------------------------------------------------------------------------
 # These store their results under a fresh folder of the session's shared checkpoint folder and
 # return what they stored, read back.
@@ -423,6 +453,28 @@ def upsert_trips_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_merged(spark, root, initial)
 
 
+def restate_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and new daily metrics of every day that redelivered trips touch, after the stored daily table
+    has been brought up to date."""
+    from tripstar.plans.restatement import restate_daily_metrics as restate
+    from tripstar.session import new_work_path
+    from tripstar.sources.sinks import materialize_table
+
+    stored = materialize_table(daily_metrics(spark, tables_dir), new_work_path(spark, "daily-metrics"))
+    merged = upsert_trips_by_key(spark, tables_dir)
+    return restate(stored, merged, tables.redeliveries(spark, tables_dir), new_work_path(spark, "daily-metrics"))
+
+
+def typed_text_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readable rows of the all-text landing table, typed; the others are quarantined."""
+    from tripstar.plans.ingest import type_text_table
+    from tripstar.session import new_work_path
+
+    tables.raw_trip_text(spark, tables_dir).createOrReplaceTempView("raw_trip_text")
+    type_text_table(spark, "raw_trip_text", new_work_path(spark, "unreadable-trips"), "typed_text_trips")
+    return spark.table("typed_text_trips")
+
+
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every warehouse model built from the trips and the lookup; one summary row per model."""
     from tripstar.plans.warehouse import build_warehouse as build

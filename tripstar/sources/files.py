@@ -81,31 +81,36 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_files(spark: SparkSession, paths: list[str], schema: T.StructType, file_name_col: str | None = None) -> DataFrame:
-    """Parquet files read into ``schema``'s names and types, whatever types each file stores.
+def _schema_groups(spark: SparkSession, paths: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Files grouped so that each group's stored types merge without loss, with the merged schema.
 
-    Files may store a column with different physical types (a count as int64 in one month and as
-    double in the next). One schema-merge pass over the footers settles the usual case; when the
-    stored types conflict, files are grouped by their own schema, each group is read with its own
-    types and cast to ``schema``, and the groups are unioned, so no file is re-typed silently and
-    no file fails the read. Either way the data is read in a single scan. Column names match without
-    regard to case, and columns outside ``schema`` follow after its own. A column missing from a file
-    reads as NULL, except that ``source_row_id`` and ``source_file`` then give the row's position in its
-    file and the file's name. ``file_name_col`` adds each row's file name.
+    Types mostly change between two months and then stay, so halving the list where it conflicts takes a
+    few passes over the footers, not one per file.
     """
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
     try:
-        # Usual case, one pass over the footers: the files agree (or merge losslessly).
-        merged = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-        groups[""] = (merged, list(paths))
+        return [(spark.read.option("mergeSchema", "true").parquet(*paths).schema, paths)]
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
             raise
-        for path in paths:
-            stored = spark.read.parquet(path).schema
-            groups.setdefault(stored.simpleString(), (stored, []))[1].append(path)
+    half = len(paths) // 2
+    return _schema_groups(spark, paths[:half]) + _schema_groups(spark, paths[half:])
+
+
+def read_files(
+    spark: SparkSession, paths: list[str], schema: T.StructType, file_name_col: str | None = None, position_col: str | None = None
+) -> DataFrame:
+    """Parquet files read into ``schema``'s names and types, whatever types each file stores.
+
+    Files may store a column with different physical types (a count as int64 in one month and as
+    double in the next). Files whose stored types conflict are read in groups, each with its own types,
+    and cast to ``schema``, so no file is re-typed silently and no file fails the read. Column names
+    match without regard to case (a file with two columns that differ only in case is an error), and
+    columns outside ``schema`` follow after its own. A column missing from a file reads as NULL, except
+    that ``source_row_id`` and ``source_file`` then give the row's position in its file and the file's
+    name. ``file_name_col`` adds each row's file name and ``position_col`` its position in it, from 1.
+    """
     out = None
-    for stored, group in groups.values():
+    for stored, group in _schema_groups(spark, list(paths)):
         df = spark.read.schema(stored).parquet(*group)
         present = {f.name.lower(): f.name for f in stored.fields}
         cols = []
@@ -118,6 +123,8 @@ def read_files(spark: SparkSession, paths: list[str], schema: T.StructType, file
         cols += [F.col(f"`{name}`") for low, name in present.items() if low not in declared]
         if file_name_col:
             cols.append(F.col("_metadata.file_name").alias(file_name_col))
+        if position_col:
+            cols.append((F.col("_metadata.row_index") + 1).alias(position_col))
         part = df.select(cols)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
