@@ -36,6 +36,12 @@ def test_page_without_article_element(tree):
     assert main_text(page, tree) == " ".join([prose.strip()] * 3)
 
 
+def test_paragraphs_with_inline_links_stay(tree):
+    prose = "A paragraph of a story that names <a href=5>another page</a> or two, as most articles on the web do."
+    page = f"<div><a href=1>Home</a></div><div><a href=2>About us</a></div><p>{prose}<p>{prose}<p>{prose}</p><div><a href=3>More from this site</a></div><div><a href=4>Imprint</a></div>"
+    assert main_text(page, tree) == " ".join([re.sub("<[^>]*>", "", prose)] * 3)
+
+
 def test_odd_pages(spark, tree):
     pages = [None, "", "<p>", "<!-- open", "<script>x", "a < b", "<p class='a>b'>c</p>", "<article>" + "<p>word &amp; word" * 50000]
     found = spark.createDataFrame([(p, 1) for p in pages], "html string, text int").coalesce(1).select(extracted_text(F.col("html"), tree)).collect()
