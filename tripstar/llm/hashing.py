@@ -56,6 +56,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
         yield row, data[bounds[row] : bounds[stop]], bounds[row : stop + 1] - bounds[row]
         row = stop
+    pa.default_memory_pool().release_unused()  # workers live on and would keep it
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -130,3 +131,5 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+        held.clear()
+    pa.default_memory_pool().release_unused()
