@@ -42,6 +42,32 @@ def test_paragraphs_with_inline_links_stay(tree):
     assert main_text(page, tree) == " ".join([re.sub("<[^>]*>", "", prose)] * 3)
 
 
+PROSE = "A long paragraph that tells a story, with many words and not a single link in all of it. " * 3
+MENU = "<div><a href=1>Home</a></div><div><a href=2>About us</a></div>"
+ORDINARY = f"{MENU}<h1>How the story of this long day began</h1><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p><div class=footer>All rights reserved by the site</div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form id=form1 action=/>{ORDINARY}</form></body>",
+        f"<body class='has-sidebar single-post'>{ORDINARY}</body>",
+        f"<body><div class='page sidebar-left'>{ORDINARY}</div></body>",
+        f"<body><div id=main-menu><a href=3>News</a> <a href=4>Sport</a></div>{ORDINARY}</body>",
+        f"<body><nav class=main-nav><a href=3>News</a></nav><form>{ORDINARY}</form><div class=site-footer>Imprint and terms</div></body>",
+        f"<body>{ORDINARY}<div class=comments-area>{'<p>This made-up comment is quite long and has no links, like prose.</p>' * 40}</div></body>",
+    ],
+)
+def test_wrappers_and_menus_do_not_hide_the_article(tree, page):
+    found = main_text(page, tree)
+    assert found.count(PROSE.strip()) == 3 and not re.search("Home|News|rights|Imprint|comment", found)
+
+
+def test_article_outside_the_only_main_element(tree):
+    page = f"{MENU}<article><a href=5>Also new today</a></article><div>{PROSE}</div><div>{PROSE}</div><div>{PROSE}</div><footer>All rights reserved</footer>"
+    assert main_text(page, tree) == " ".join([PROSE.strip()] * 3)
+
+
 def test_odd_pages(spark, tree):
     pages = [None, "", "<p>", "<!-- open", "<script>x", "a < b", "<p class='a>b'>c</p>", "<article>" + "<p>word &amp; word" * 50000]
     found = spark.createDataFrame([(p, 1) for p in pages], "html string, text int").coalesce(1).select(extracted_text(F.col("html"), tree)).collect()

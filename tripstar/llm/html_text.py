@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from importlib import resources
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -31,30 +33,67 @@ _SIDE_NAMES = frozenset(
     " menu nav navbar navigation newsletter notice pagination popup promo related respond search share sharing sidebar social sponsor sponsored subscribe tags toolbar widget".split()
 )
 _MAIN_NAMES = frozenset("article content entry main post story".split())
+#: "has-sidebar" tells what an element holds, not what it is.
+_HOLDS = re.compile(r"(?:^|(?<=[-_]))(?:has|with|without|no)[-_].*")
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "side", "main")
 
 
+class _State(NamedTuple):
+    """What the open elements say about the text inside them."""
+
+    tag: str = ""
+    side: bool = False
+    main: bool = False
+    link: bool = False
+    #: Numbers of open elements that are side parts unless they go round the whole page.
+    around: tuple[int, ...] = ()
+
+
 class _Place:
-    """Open elements and what they say about the text inside them."""
+    """Open elements, innermost last."""
 
     def __init__(self):
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.open = [_State()]
+        self.entered = 0
+        self.titled: set[int] = set()
 
     def enter(self, tag: str, attributes: str) -> None:
-        _, side, main, link, hidden = self.open[-1]
-        names = {w for m in _NAMES.finditer(attributes) for x in m.groups() if x for n in x.lower().split() for w in (n, *re.split("[-_]", n))} if attributes else ()
-        # an article's own header holds its title
-        side = side or (tag in _SIDE_TAGS and not (tag == "header" and main)) or not _SIDE_NAMES.isdisjoint(names)
-        main = main or tag in _MAIN_TAGS or not _MAIN_NAMES.isdisjoint(names)
-        self.open.append((tag, side, main, link or tag == "a", hidden or tag in _HIDDEN))
+        _, side, main, link, around = self.open[-1]
+        self.entered += 1
+        if tag == "h1":
+            self.titled.update(around)
+        if tag not in ("html", "body"):
+            names = {_HOLDS.sub("", n) for m in _NAMES.finditer(attributes) for x in m.groups() if x for n in x.lower().split()} if attributes else set()
+            parts = {w for n in names for w in re.split("[-_]", n)} | names
+            # an article's own header holds its title
+            sure = (tag in _SIDE_TAGS and tag != "form" and not (tag == "header" and main)) or not _SIDE_NAMES.isdisjoint(names - {"form"})
+            if not sure and (tag == "form" or not _SIDE_NAMES.isdisjoint(parts)):
+                around = (*around, self.entered)
+            side = side or sure
+            main = main or tag in _MAIN_TAGS or not _MAIN_NAMES.isdisjoint(parts)
+        self.open.append(_State(tag, side, main, link or tag == "a", around))
 
     def leave(self, tag: str) -> None:
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 del self.open[k:]
                 return
 
 
+def _page_wide(blocks: list[tuple[str, int, int, _State]], titled: set[int]) -> set[int]:
+    """Elements that go round the page: most words are inside, and its title or first free prose too."""
+    inside, first = Counter(), {}
+    for k, (_, words, _, state) in enumerate(blocks):
+        for element in state.around:
+            inside[element] += words
+            first.setdefault(element, k)
+    half = sum(b[1] for b in blocks) / 2
+    large = {element for element, words in inside.items() if words > half}
+    prose = (k for k, (_, words, linked, state) in enumerate(blocks) if words >= 10 and 3 * linked < words and not state.side and large.issuperset(state.around))
+    start = next(prose, len(blocks)) if large else 0
+    return {element for element in large if element in titled or first[element] <= start}
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Blocks of a page in order: (text, words, words in links, side part, main part)."""
     place, found, parts, linked, at = _Place(), [], [], 0, 0
@@ -64,18 +103,18 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, text.count(" ") + 1, linked, state[1], state[2]))
+            found.append((text, text.count(" ") + 1, linked, state))
         parts, linked = [], 0
 
     end = len(page)
     while at < end:
         match = _TAG.search(page, at)
         stop = match.start() if match else end
-        if stop > at and not place.open[-1][4]:
+        if stop > at:
             if not parts:
                 state = place.open[-1]
             parts.append(page[at:stop])
-            if place.open[-1][3]:
+            if place.open[-1].link:
                 linked += len(page[at:stop].split())
         if not match:
             break
@@ -92,19 +131,21 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             closing = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = closing.end() if closing else end
         elif tag not in _VOID:
-            if tag in ("p", "li", "tr", "td", "dd", "dt", "option") and place.open[-1][0] == tag:
+            if tag in ("p", "li", "tr", "td", "dd", "dt", "option") and place.open[-1].tag == tag:
                 place.open.pop()  # these end where the next begins
             place.enter(tag, match[3])
     close()
-    return found
+    wide = _page_wide(found, place.titled)
+    return [(text, words, links, s.side or not wide.issuperset(s.around), s.main) for text, words, links, s in found]
 
 
 def block_features(blocks: list[tuple]) -> list[tuple[float, ...]]:
     """Feature rows of (..., words, words in links, side, main) blocks in page order.
 
-    ``main`` is 1 inside the page's main element, -1 outside it and 0 on pages without one.
+    ``main`` is 1 inside the page's main element, -1 outside it and 0 on pages without one. A side part
+    such as a main menu is not the main element.
     """
-    has_main = any(b[-1] for b in blocks)
+    has_main = any(b[-1] and not b[-2] for b in blocks)
     own = [(min(b[-4], 100), b[-3] / max(b[-4], 1)) for b in blocks]
     around = [(0, 0.0), *own, (0, 0.0)]
     return [(*own[k], *around[k], *around[k + 2], float(b[-2]), float(b[-1]) - (has_main and not b[-1])) for k, b in enumerate(blocks)]
