@@ -68,6 +68,19 @@ def test_article_outside_the_only_main_element(tree):
     assert main_text(page, tree) == " ".join([PROSE.strip()] * 3)
 
 
+def test_formulas_and_drawings_stay_in_the_text(tree):
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>\\frac</annotation></semantics></math>"
+    drawing = "<svg><title>not shown</title><path d=''/><text>Fig</text><text>one</text></svg> <object data=x>table two</object>"
+    page = f"<article><p>The energy {formula} of the body, see {drawing}.</p><p>Next paragraph.</p></article>"
+    assert main_text(page, tree) == "The energy E = 1 2 of the body, see Fig one table two. Next paragraph."
+
+
+@pytest.mark.parametrize("tag", ["math", "svg", "object", "template", "title", "video", "select"])
+def test_unclosed_element_does_not_end_the_page(tag):
+    blocks = text_blocks(f"<article><p>First <{tag}></p><p>Second part.</p></article><footer>Third</footer>")
+    assert [b[0] for b in blocks][-2:] == ["Second part.", "Third"]
+
+
 def test_odd_pages(spark, tree):
     pages = [None, "", "<p>", "<!-- open", "<script>x", "a < b", "<p class='a>b'>c</p>", "<article>" + "<p>word &amp; word" * 50000]
     found = spark.createDataFrame([(p, 1) for p in pages], "html string, text int").coalesce(1).select(extracted_text(F.col("html"), tree)).collect()

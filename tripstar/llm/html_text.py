@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = frozenset("script style noscript template title textarea select svg math iframe object canvas audio video".split())
+#: Browsers never show the text in these.
+_HIDDEN = frozenset("script style noscript template title iframe canvas audio video annotation annotation-xml desc metadata".split())
+#: Formulas and drawings stand in the line of text; their inner tags only part words.
+_FIGURES = frozenset("math svg".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img math svg object".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SIDE_TAGS = frozenset("nav footer aside form button dialog menu header".split())
+_SIDE_TAGS = frozenset("nav footer aside form button select textarea dialog menu header".split())
 _MAIN_TAGS = frozenset("article main".split())
+#: These end a formula or drawing that was never closed.
+_OUTER = frozenset("blockquote dd div dl dt h1 h2 h3 h4 h5 h6 hr li ol p pre section table ul".split()) | _SIDE_TAGS | _MAIN_TAGS
 _SIDE_NAMES = frozenset(
     "ad ads advert advertisement alert author-bio banner breadcrumb breadcrumbs byline comment comments consent cookie cookies disqus footer form header links masthead"
     " menu nav navbar navigation newsletter notice pagination popup promo related respond search share sharing sidebar social sponsor sponsored subscribe tags toolbar widget".split()
@@ -45,6 +50,7 @@ class _State(NamedTuple):
     side: bool = False
     main: bool = False
     link: bool = False
+    figure: bool = False
     #: Numbers of open elements that are side parts unless they go round the whole page.
     around: tuple[int, ...] = ()
 
@@ -58,7 +64,7 @@ class _Place:
         self.titled: set[int] = set()
 
     def enter(self, tag: str, attributes: str) -> None:
-        _, side, main, link, around = self.open[-1]
+        _, side, main, link, figure, around = self.open[-1]
         self.entered += 1
         if tag == "h1":
             self.titled.update(around)
@@ -71,7 +77,7 @@ class _Place:
                 around = (*around, self.entered)
             side = side or sure
             main = main or tag in _MAIN_TAGS or not _MAIN_NAMES.isdisjoint(parts)
-        self.open.append(_State(tag, side, main, link or tag == "a", around))
+        self.open.append(_State(tag, side, main, link or tag == "a", figure or tag in _FIGURES, around))
 
     def leave(self, tag: str) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -97,7 +103,7 @@ def _page_wide(blocks: list[tuple[str, int, int, _State]], titled: set[int]) ->
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Blocks of a page in order: (text, words, words in links, side part, main part)."""
     place, found, parts, linked, at = _Place(), [], [], 0, 0
-    state = place.open[-1]
+    state, unclosed = place.open[-1], set()
 
     def close() -> None:
         nonlocal parts, linked
@@ -121,16 +127,24 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         at, tag = match.end(), (match[2] or "").lower()
         if not tag:
             continue
-        if tag == "br":
+        if place.open[-1].figure and tag in _OUTER:
+            while place.open[-1].figure:
+                place.open.pop()
+        if tag == "br" or (place.open[-1].figure and not match[1]):
             parts.append(" ")
-        elif tag not in _INLINE:
+        elif tag not in _INLINE and not place.open[-1].figure:
             close()
         if match[1]:
             place.leave(tag)
         elif tag in _HIDDEN and not match[3].endswith("/"):
-            closing = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = closing.end() if closing else end
-        elif tag not in _VOID:
+            closing = None if tag in unclosed else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            if closing:
+                at = closing.end()
+            elif tag in ("script", "style"):
+                at = end
+            else:
+                unclosed.add(tag)
+        elif tag not in _VOID and not (match[3].endswith("/") and (tag in _FIGURES or place.open[-1].figure)):
             if tag in ("p", "li", "tr", "td", "dd", "dt", "option") and place.open[-1].tag == tag:
                 place.open.pop()  # these end where the next begins
             place.enter(tag, match[3])
