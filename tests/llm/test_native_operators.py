@@ -79,6 +79,11 @@ def test_targets_match_repeated_sharing(spark):
         assert all(math.isclose(x.target, want[x.source], rel_tol=1e-9, abs_tol=1e-6) for x in rows) and len(rows) == n
 
 
+def test_equal_sources_share_the_whole_total(spark):
+    sizes = spark.createDataFrame([(s, 1000) for s in "abcdef"], "source string, source_size long")
+    assert {x.source: round(x.target, 6) for x in source_targets(sizes).collect()} == dict(zip("abcdef", [500, 1000, 1500] * 2, strict=True))
+
+
 def test_mix_comes_near_its_targets(spark):
     r = random.Random(7)
     rows = [(i, r.choice(["a", "b", "b", "b", "c", None]), r.choice([0, 3, 50, 50, 400]), "x") for i in range(6000)]

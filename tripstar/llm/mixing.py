@@ -32,9 +32,9 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     before = by_cap.rowsBetween(Window.unboundedPreceding, -1)
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     level = left / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0)))
-    # the first source that stays below its cap sets the level for all after it
+    # the first source that stays below its cap sets the level for all after it; theirs are never higher
     levels = ranked.withColumn("level", level).withColumn("free", F.col("level") * F.col("weight") <= F.col("cap"))
-    common = F.min(F.when(F.col("free"), F.struct(F.col("cap") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    common = F.max(F.when(F.col("free"), F.col("level"))).over(everything)
     target = F.when(F.col("free"), F.least("cap", common * F.col("weight"))).otherwise(F.col("cap"))
     return levels.select("source", "source_size", target.alias("target"))
 
