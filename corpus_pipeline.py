@@ -3,8 +3,8 @@
 ``run`` applies STAGES in order. Each stage is written as Parquet to the cluster's shared folder and read
 again by the next, so a lost executor never repeats more than one stage. A stage takes
 ``(spark, docs, tables_dir)`` and handles every row that the one before kept; all but the last return
-the columns of ``docs``. Where rows repeat a doc_id, a stage that removes the id removes them all; rows
-without doc_id are never removed as copies or leaks.
+the columns of ``docs``. Copies and leaks are judged and removed row by row, whether or not a doc_id is
+missing or repeated.
 """
 
 from __future__ import annotations
@@ -22,8 +22,15 @@ from tripstar.operators.joins import broadcast_if_small
 from tripstar.sources.files import table_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+def _with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a key of every row by its place in its Parquet file, which stays the same in every scan."""
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        docs = stored(spark, docs, "rows")
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return docs.join(broadcast_if_small(rows.select("_row").distinct()), "_row", "left_anti").drop("_row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,15 +40,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates."""
-    groups = stored(spark, jaccard_components(spark, docs), "groups")
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep one row of each group of near duplicates, that of the smallest doc_id."""
+    docs = _with_row_key(spark, docs)
+    groups = jaccard_components(spark, docs.select(F.col("_row").alias("doc_id"), "text"))
+    groups = stored(spark, groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    members = groups.union(groups.select("component_id", "component_id").distinct())
+    members = docs.select("_row", "doc_id").join(broadcast_if_small(members), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return _without(docs, stored(spark, members.join(first, "_row", "left_anti").select("_row"), "copies"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item or a near copy of one."""
-    leaks = contaminated(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return _without(docs, stored(spark, leaks, "leaks"))
+    docs = _with_row_key(spark, docs)
+    leaks = contaminated(docs.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return _without(docs, stored(spark, leaks.select(F.col("doc_id").alias("_row")), "leaks"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

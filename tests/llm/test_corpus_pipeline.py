@@ -39,6 +39,19 @@ def test_stages(spark, tables):
     assert sorted(x.doc_id for x in found if x.doc_id is not None) == ids["mixing"]
 
 
+def test_repeated_and_missing_ids(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    text = {x.doc_id: x.text for x in docs.where("doc_id < 5 or doc_id = 400").collect()}
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").first().text
+    rows = [(1, text[1]), (1, text[1]), (1, text[2]), (None, text[2]), (None, text[3]), (None, text[3]), (4, text[4]), (4, item), (None, item + " end")]
+    docs = spark.createDataFrame([(*x, "en", "a") for x in rows], docs.schema)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, tables)
+    found = sorted((str(x.doc_id), x.text) for x in kept.collect())
+    assert found == sorted([("1", text[1]), ("1", text[2]), ("None", text[3]), ("4", text[4]), ("4", item)])
+    clean = corpus_pipeline.remove_benchmark_leaks(spark, docs, tables)
+    assert clean.columns == docs.columns and sorted(x.text for x in clean.collect()) == sorted(t for _, t in rows[:7])
+
+
 def test_empty_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
