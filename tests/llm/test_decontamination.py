@@ -23,12 +23,20 @@ def brute_force(docs, items):
             for a in range(max(1, len(words) - n + 1)):
                 window = shingles(words[a : a + n]) if words else set()
                 both = sum(1 / held[x] for x in item & window)
-                score = both / (sum(1 / held[x] for x in item) + len(window - item))
+                score = max(len(item & window) / len(item | window), both / (sum(1 / held[x] for x in item) + len(window - item)))
                 if score >= 0.8 and (len(words) >= 5 or len(words) == n):
                     found[d, i] = max(found.get((d, i), 0), round(score, 9))
     return found
 
 
+def test_near_copy_of_an_item_that_shares_its_shingles(spark):
+    words = [f"w{i}" for i in range(50)]
+    items = [(1, " ".join(words)), (2, " ".join([*words, "variant"])), (3, " ".join(["another", *words]))]
+    copy = " ".join([*words[:25], "changed", *words[26:]])
+    found = contaminated(spark.createDataFrame([(1, copy)], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(x.item_id, round(x.similarity, 9)) for x in found.collect()] == [(1, round(41 / 51, 9))]
+
+
 def test_matches_sliding_comparison(spark):
     r = random.Random(9)
     word = lambda: "".join(r.choices("abcdefgh", k=3))

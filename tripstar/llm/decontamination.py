@@ -3,7 +3,7 @@
 Windows of an item's size are taken where a document's shingles line up with an item's. Each distinct
 window gets a 64-bit SimHash; a multi-index over the fingerprints finds all items within a Hamming
 radius, since fingerprints that differ in at most r bits are equal in one of r + 1 blocks. An exact
-weighted similarity of word shingles then decides. Everything runs on column expressions.
+similarity of word shingles then decides. Everything runs on column expressions.
 """
 
 from __future__ import annotations
@@ -55,8 +55,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     """Documents that hold a benchmark item or a near copy of it: (doc_id, item_id, similarity).
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored. The
-    similarity is the weighted Jaccard similarity of an item's shingles and a window's, where a shingle
-    that k items share weighs 1 / k. Each pair comes once with its best window. Case and white space
+    similarity is the Jaccard similarity of an item's shingles and a window's, or the weighted one if that
+    is larger, where a shingle that k items share weighs 1 / k: a copy may differ more in what the item
+    shares with others. Each pair comes once with its best window. Case and white space
     don't matter. NULL and wordless texts match nothing; items of under five words match only whole
     documents that are equal to them. Documents without doc_id are left out; rows that repeat a doc_id
     count as one document.
@@ -74,7 +75,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     hits = placed.join(broadcast_if_small(lined_up.distinct()), "shingle")
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("of") - F.col("n")))
     size = F.greatest(F.lit(1), F.col("n") - SHINGLE + 1)
-    lost = (1 - similarity) / (1 + similarity) * size
+    lost = (1 - similarity) * size  # the most that either similarity allows
     starts = hits.groupBy("doc_id", start.alias("start"), "n", (F.col("pos") - F.col("at")).alias("shift")).agg(F.count("*").alias("hits"))
     starts = starts.where(F.col("hits") >= F.floor((size - lost) / (lost / 4 + 3))).select("doc_id", "start", "n").distinct()
     starts = stored(docs.sparkSession, starts, "windows")  # the costly scan runs once
@@ -93,11 +94,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     compared = pairs.select("window", "words", inside.alias("inside"), F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle"))
     compared = compared.join(weights, "shingle").groupBy("window", "words").agg(
         F.sum("weight").alias("item"),
+        F.count("*").alias("n_item"),
         F.sum(F.when(F.array_contains("inside", F.col("shingle")), F.col("weight")).otherwise(0.0)).alias("both"),
         F.count_if(F.array_contains("inside", F.col("shingle"))).alias("n_both"),
         F.max(F.size("inside")).alias("n_inside"),
     )
-    score = F.col("both") / (F.col("item") + F.col("n_inside") - F.col("n_both"))
+    foreign = F.col("n_inside") - F.col("n_both")
+    score = F.greatest(F.col("n_both") / (F.col("n_item") + foreign), F.col("both") / (F.col("item") + foreign))
     found = compared.select("window", "words", score.alias("similarity")).where(F.col("similarity") >= similarity)
     matched = windows.join(found, "window").groupBy("doc_id", "words").agg(F.max("similarity").alias("similarity"))
     return matched.join(items, "words").groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
