@@ -40,6 +40,14 @@ def test_held_out_texts_are_likelier_than_by_words_alone(spark):
     assert (model - base) / n > 0.05
 
 
+def test_block_size_does_not_change_scores(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"the word {i % 7} follows the word {i % 5} here", i % 4 > 0, 1) for i in range(60)], SCHEMA)
+    scores = lambda: {x.doc_id: round(x.score, 6) for x in text_likelihoods(spark, docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(interpolated_lm, "BLOCK_BYTES", 100)
+    assert scores() == whole
+
+
 def test_weights_follow_the_better_share():
     cells = np.array([[3, -4, -40, 900], [3, 1, -8, 100], [5, -40, -4, 500]])
     weights = learn_weights(cells, n_words=10**6)

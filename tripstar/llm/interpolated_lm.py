@@ -21,8 +21,6 @@ from tripstar.llm.hashing import mix, word_hashes
 
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
-#: One block in so many gives the counts that the mixture weights are learned on.
-TUNING_SHARE = 10
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -169,8 +167,7 @@ def text_likelihoods(spark: SparkSession, docs: DataFrame) -> DataFrame:
     answers = stored(spark, answers, "ngram-counts")
     n_words, n_tokens = (x or 0 for x in answers.where(F.col("bucket") < 1 << bits).agg(F.sum("kinds"), F.sum("seen")).first())
 
-    tuning = F.col("block") % TUNING_SHARE == 0
-    cells = dealt.where(tuning).groupBy("block").cogroup(answers.where(tuning).groupBy("block"))
+    cells = dealt.groupBy("block").cogroup(answers.groupBy("block"))
     cells = cells.applyInArrow(lambda t, a: _tuning_cells(t, a, bits, n_tokens), "context long, pair long, word long, n long")
     cells = cells.groupBy("context", "pair", "word").agg(F.sum("n")).collect()  # bounded by the number of cells
     weights = learn_weights(np.array(sorted(map(tuple, cells)), np.int64).reshape(-1, 4), n_words)
