@@ -59,6 +59,13 @@ def test_components_match_brute_force(spark, monkeypatch, tile):
     assert found == brute_force(rows)
 
 
+def test_low_similarity_links_texts_of_very_different_size(spark):
+    words = [f"w{i}" for i in range(79)]
+    docs = spark.createDataFrame([(1, " ".join(words[:34]), "x", 1), (2, " ".join(words), "x", 1)], SCHEMA)
+    assert {x.component_id for x in jaccard_components(spark, docs, percent=40, functions=64).collect()} == {1}
+    assert {x.component_id for x in jaccard_components(spark, docs, percent=41, functions=64).collect()} == {1, 2}
+
+
 def test_empty_table_repeated_rows_and_missing_ids(spark):
     assert jaccard_components(spark, spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (7, "other words stand here now"), (3, "A B C D E F"), (None, "nobody has this text now"), (None, None)]

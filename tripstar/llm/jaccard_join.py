@@ -144,9 +144,11 @@ def _likely_pairs(size: np.ndarray, maps: list[np.ndarray], percent: int) -> Ite
         flat = np.stack([maps[i] for i in members])
         own = _tree(flat, size[members])
         partners = [(members, own, True)]
-        if (wider := classes.get(2 * words)) is not None:
-            # a wider bitmap folds onto a narrower one by OR of its halves
-            folded = np.stack([maps[i][:words] | maps[i][words:] for i in wider])
+        # sizes differ by 100 / percent at most, and widths by less than twice that
+        for wide in (w for w in classes if words < w and w * percent < 200 * words):
+            # a wider bitmap folds onto a narrower one by OR of its parts
+            wider = classes[wide]
+            folded = np.stack([np.bitwise_or.reduce(maps[i].reshape(-1, words)) for i in wider])
             partners.append((wider, _tree(folded, size[wider]), False))
         for others, tree, same in partners:
             start = np.zeros(1, np.int64)
