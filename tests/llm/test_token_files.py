@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tripstar.llm.elias_fano import EliasFano, encode
-from tripstar.llm.token_files import TokenFile, read_token_index, write_tokens
+from tripstar.llm.token_files import TokenFile, _word_ids, read_token_index, write_tokens
 
 SCHEMA = "doc_id long, text string, start int, part string"
 
@@ -53,6 +53,16 @@ def test_files_hold_what_the_tokenizer_gives(spark, work_dir, tokenizer_json):
         assert [(file.doc_id(i), file.tokens(i).tolist()) for i in range(len(file))] == [(d, t.tolist()) for d, _, t in file.documents()]
 
 
+_PARTS = st.sampled_from(["H\u0331", "T\u0308", "J\u030c", "a\u0323\u0307", "K", "abc", "İ", "ß", "Σ", ".", " ", "<", "|"]) | st.characters(exclude_categories=["Cs"])
+
+
+@settings(deadline=None, max_examples=2000)
+@given(st.lists(_PARTS, max_size=12).map("".join))
+def test_any_text_gets_the_ids_of_the_tokenizer(tokenizer_json, text):
+    words = _word_ids(tokenizer_json, "<u4")
+    assert np.frombuffer(words.of_text(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, work_dir, tokenizer_json):
     files = write_tokens(spark.createDataFrame([], SCHEMA), work_dir, tokenizer_json, end_id=1, vocabulary=49408)
     assert read_token_index(spark, work_dir, files).collect() == []

@@ -8,15 +8,16 @@ on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts are hashed in slices of about this many bytes, which bounds the working memory.
+#: Texts are hashed in slices of about this many bytes, and long texts in pieces of ``PIECE_BYTES``.
 SLICE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 16
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -36,11 +37,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _BASE, np.uint64), np.full(n, _BASE_INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: int, n: int) -> np.ndarray:
+    found = np.full(n, base % 2**64, np.uint64)
+    found[:1] = 1
+    return np.multiply.accumulate(found)
+
+
+_UP, _DOWN = _powers(_BASE, PIECE_BYTES), _powers(_BASE_INVERSE, PIECE_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system: Python workers live on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -56,31 +67,52 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
         yield row, data[bounds[row] : bounds[stop]], bounds[row : stop + 1] - bounds[row]
         row = stop
-    pa.default_memory_pool().release_unused()  # workers live on and would keep it
+    release_memory()
+
+
+def sums_before(data: np.ndarray, value: Callable[[np.ndarray, int], np.ndarray], *places: np.ndarray) -> list[np.ndarray]:
+    """For each list of ascending places, the sum of the values of all bytes before each place.
+
+    ``value`` gives the values of one piece of the data and takes the piece's number.
+    """
+    kind = value(data[:0], 0).dtype
+    found, total = [np.empty(len(at), kind) for at in places], np.zeros(1, kind)
+    for k in range(len(data) // PIECE_BYTES + 1):
+        low = k * PIECE_BYTES
+        sums = np.concatenate([total, value(data[low : low + PIECE_BYTES], k)])
+        np.cumsum(sums, out=sums)
+        for at, out in zip(places, found, strict=True):
+            i, j = np.searchsorted(at, (low, low + PIECE_BYTES))
+            out[i:j] = sums[at[i:j] - low]
+        total = sums[-1:]
+    return found
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash the bytes of each span [start, end)."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """Hash the bytes of each span [start, end); starts and ends ascend."""
+    up = _powers(pow(_BASE, PIECE_BYTES, 2**64), len(data) // PIECE_BYTES + 1)
+    down = _powers(pow(_BASE_INVERSE, PIECE_BYTES, 2**64), len(data) // PIECE_BYTES + 1)
+    before, through = sums_before(data, lambda piece, k: _BYTE[piece] * (_UP[: len(piece)] * up[k] if k else _UP[: len(piece)]), starts, ends)
+    return mix((through - before) * _DOWN[starts % PIECE_BYTES] * down[starts // PIECE_BYTES])
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all words; a word never crosses a row bound."""
-    if not len(data):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    word = ~WHITE_SPACE[data]
-    first, last = word.copy(), word.copy()
-    first[1:] &= ~word[:-1]
-    last[:-1] &= ~word[1:]
-    edges = bounds[(bounds > 0) & (bounds < len(data))]
-    first[edges] = word[edges]
-    last[edges - 1] = word[edges - 1]
-    return np.flatnonzero(first), np.flatnonzero(last) + 1
+    starts, ends, inside = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], False
+    for low in range(0, len(data) + 1, PIECE_BYTES):
+        word = ~WHITE_SPACE[data[low : low + PIECE_BYTES]]
+        if low + PIECE_BYTES > len(data):
+            word = np.append(word, False)  # the last word ends with the data
+        before = np.concatenate([[inside], word[:-1]])
+        first, past = word & ~before, before & ~word
+        i, j = np.searchsorted(bounds, (max(low, 1), low + PIECE_BYTES))
+        edges = bounds[i:j] - low
+        edges = edges[word[edges] & before[edges]]  # words that touch across a row bound
+        first[edges] = past[edges] = True
+        starts.append(np.flatnonzero(first) + low)
+        ends.append(np.flatnonzero(past) + low)
+        inside = word[-1]
+    return np.concatenate(starts), np.concatenate(ends)
 
 
 def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -132,4 +164,4 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
     if held:
         yield pa.Table.from_batches(held)
         held.clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()

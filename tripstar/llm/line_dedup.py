@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.hashing import line_spans, span_hashes, text_slices, word_spans
+from tripstar.llm.hashing import line_spans, span_hashes, sums_before, text_slices, word_spans
 
 
 def _line_keys(texts: pa.Array):
@@ -23,9 +23,9 @@ def _line_keys(texts: pa.Array):
         first, stop = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
         filled = np.flatnonzero(stop > first)
         low, high = word_starts[first[filled]], word_ends[stop[filled] - 1]
-        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        before, through = sums_before(data, lambda piece, _: ((piece & 0xC0) != 0x80).astype(np.int64), low, high)
         hashes, length = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
-        hashes[filled], length[filled] = span_hashes(data, low, high), points[high] - points[low]
+        hashes[filled], length[filled] = span_hashes(data, low, high), through - before
         yield row, lines, hashes.view(np.int64), length
 
 

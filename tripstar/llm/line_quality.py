@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.hashing import line_spans, span_hashes, text_slices, word_spans
+from tripstar.llm.hashing import line_spans, span_hashes, sums_before, text_slices, word_spans
 
 
 def _bytes(test) -> np.ndarray:
@@ -38,7 +38,8 @@ def line_features(texts: pa.Array):
         words, one = stop - first, np.maximum(length, 1)
         hashes = span_hashes(data, word_starts, word_ends)
         again = total(np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)])
-        own = [(sums[ends] - sums[starts]) / one for sums in (total(kind[data]) for kind in _KINDS)]
+        kinds = [sums_before(data, lambda piece, _, kind=kind: kind[piece].astype(np.int64), starts, ends) for kind in _KINDS]
+        own = [(through - before) / one for before, through in kinds]
         own += [words == 0, np.log1p(words) / 4, length / np.maximum(words, 1) / 10, (again[stop] - again[first]) / np.maximum(words, 1)]
         own = np.stack(own, 1).astype(np.float64)
         before, after = np.roll(own, 1, 0), np.roll(own, -1, 0)

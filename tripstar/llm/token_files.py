@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripstar.llm.elias_fano import EliasFano, encode
+from tripstar.llm.hashing import release_memory
 
 _FOOTER = struct.Struct("<qqqqB4s")
 _MAGIC = b"TOK1"
-_CLOSING_MARKS = re.compile(rb"(?<=[a-z])([.,;:!?]+)(?=[\x20\x09-\x0D]|$)")
-#: Words that a worker remembers, about 200 bytes each, before it starts anew.
-_KNOWN_WORDS = 500_000
+_CLOSING_MARKS = re.compile(rb"(?<=[a-zA-Z])([.,;:!?]+)(?=[\x20\x09-\x0D]|$)")
+#: Words that a worker remembers during a task, about 200 bytes each, before it starts anew.
+_KNOWN_WORDS = 200_000
 
 
 class _Letters(dict):
@@ -57,7 +58,8 @@ class _WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _KNOWN_WORDS:
             self.clear()
-        self[word] = ids = self.pack(self._encode(word.decode()))
+        folded = word.lower() if word.isascii() and b"<" not in word else word
+        self[word] = ids = self[folded] if folded != word else self.pack(self._encode(word.decode()))
         return ids
 
     def _encode(self, word: str) -> list[int]:
@@ -70,11 +72,12 @@ class _WordIds(dict):
         """Ids of a whole text.
 
         The tokenizers served here fold case and split at white space and between letters and marks, so
-        capitals and closing marks are taken off first, unless the text may hold a special token.
+        capitals and closing marks are taken off first, unless the text may hold a special token. Words
+        beyond ASCII keep their capitals: the tokenizer composes letters and accents before it folds case.
         """
         data = text.encode()
         if b"<" not in data:
-            data = _CLOSING_MARKS.sub(rb" \1", data.lower())
+            data = _CLOSING_MARKS.sub(rb" \1", data.lower() if data.isascii() else data)
         return b"".join(map(self.__getitem__, data.split()))
 
 
@@ -103,6 +106,8 @@ def _write(batches, tokenizer_json: str, kind: str, end_id: int, folder: str):
                 lengths.append(len(ids))
                 out.write(ids)
         bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64) // np.dtype(kind).itemsize
+        words.clear()
+        release_memory()
         coded = [encode(np.concatenate([np.zeros(0, np.int64), *doc_ids])), encode(bounds)]
         out.write(b"".join(coded) + _FOOTER.pack(len(coded[0]), len(coded[1]), missing, int(bounds[-1]), np.dtype(kind).itemsize, _MAGIC))
     if lengths:
@@ -141,10 +146,11 @@ class TokenFile:
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """All documents in order, as (doc_id, start, token ids)."""
-        ids, bounds, width = [None] * self.missing + self.doc_ids.decode().tolist(), self.bounds.decode().tolist(), np.dtype(self.kind).itemsize
+        stop, width = 0, np.dtype(self.kind).itemsize
         self.file.seek(0)
-        for doc_id, start, stop in zip(ids, bounds[:-1], bounds[1:], strict=True):
-            yield doc_id, start, np.frombuffer(self.file.read((stop - start) * width), self.kind)
+        for i in range(len(self)):
+            start, stop = stop, self.bounds[i + 1]
+            yield self.doc_id(i), start, np.frombuffer(self.file.read((stop - start) * width), self.kind)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, vocabulary: int) -> DataFrame:
