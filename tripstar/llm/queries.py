@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tripstar.llm.chat_format import rotate_perspectives
 from tripstar.llm.components import stored
 from tripstar.llm.decontamination import contaminated
+from tripstar.llm.fill_middle import fill_middle, pack_texts
 from tripstar.llm.html_text import extracted_text, train_tree
 from tripstar.llm.interpolated_lm import text_likelihoods
 from tripstar.llm.jaccard_join import jaccard_components
+from tripstar.llm.language_id import learn_languages, predicted_language
 from tripstar.llm.line_dedup import drop_shared_lines
 from tripstar.llm.line_quality import quality_score, train_quality
+from tripstar.llm.merkle_manifest import folded_root, merkle_proofs, proof_digest, row_digest
 from tripstar.llm.mixing import mix_sources
 from tripstar.llm.quality_rules import WORD, judge
 from tripstar.llm.token_files import read_token_index, write_tokens
@@ -104,3 +107,34 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     scored = text_likelihoods(spark, _table(spark, tables_dir, "documents").withColumn("train", ~held_out))
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fill_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, half of them left plain: its form, cuts and digests."""
+    return fill_middle(pack_texts(_table(spark, tables_dir, "documents"))).drop("frames")
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for every document, checked against rows of which a seventh have been changed.
+
+    The change, made to show that proofs notice it, adds one to the length column of the rows whose id has a
+    checksum divisible by seven.
+    """
+    fields = lambda n_chars: ("doc_id", "source", "lang", n_chars, "text")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = _table(spark, tables_dir, "documents").select(
+        F.col("lang").alias("part"), "doc_id", row_digest(*fields("n_chars")).alias("leaf"),
+        F.when(changed, row_digest(*fields(F.col("n_chars") + 1))).alias("changed_leaf"),
+    )
+    proofs = merkle_proofs(spark, leaves).withColumn("folded_root", folded_root(F.coalesce("changed_leaf", "leaf"), "siblings"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest("siblings").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents, by a checksum of their ids, is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = docs.select("doc_id", held_out.alias("held_out"), predicted_language(F.col("text"), learn_languages(docs.where(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
