@@ -173,15 +173,21 @@ def current_table(spark: SparkSession, initial_table: str, table_root: str, mont
     return out
 
 
-def merge_months(spark: SparkSession, updates: DataFrame, version: int, initial_table: str, table_root: str) -> None:
+def touched_months(updates: DataFrame) -> list[str]:
+    """The pickup months of ``updates``; their number is bounded by the months in the data."""
+    return [r[0] for r in updates.select(pickup_month(updates).alias("m")).distinct().collect()]
+
+
+def merge_months(spark: SparkSession, updates: DataFrame, version: int, initial_table: str, table_root: str, merge=upsert_by_key) -> None:
     """Merge ``updates`` into the months they touch, written as version ``version`` (rewriting
-    that version's folder if it exists, so a repeated merge with the same version is idempotent)."""
-    # The set of touched months is small (bounded by the months in the data).
-    months = [r[0] for r in updates.select(pickup_month(updates).alias("m")).distinct().collect()]
+    that version's folder if it exists, so a repeated merge with the same version is idempotent).
+
+    ``merge`` takes the current rows of those months and the updates, and gives the new rows."""
+    months = touched_months(updates)
     if not months:
         return
     current = current_table(spark, initial_table, table_root, months=months, before=version)
-    merged = upsert_by_key(current, updates)
+    merged = merge(current, updates)
     (
         merged.withColumn(MONTH_COLUMN, pickup_month(merged))
         .hint("rebalance", MONTH_COLUMN)  # few files a month, large months split

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import audit, cleaning, drivers, fares, marts, quality, reports, star, zones
+from tripstar.operators import audit, cleaning, demand, driver_counts, drivers, fares, marts, near_copies, quality, reports, star, value_drift, zones
 from tripstar.plans import tables
 
 
@@ -358,6 +358,16 @@ def changed_redelivered_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     return audit.changed_redelivered_trips(tables.trips(spark, tables_dir), tables.redeliveries(spark, tables_dir))
 
 
+def near_trip_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of trips that were probably recorded twice, with times up to a minute apart."""
+    return near_copies.near_trip_copies(tables.trips(spark, tables_dir))
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each file's fares and distances are from all files before, from stored summaries."""
+    return value_drift.delivery_drift(_stored(spark, "value-summaries", value_drift.summarize_values(tables.trips(spark, tables_dir))))
+
+
 def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late rows per delivered file and month offset."""
     return audit.late_rows_by_file(tables.trips(spark, tables_dir))
@@ -391,6 +401,16 @@ def overlapping_driver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drivers.overlapping_driver_trips(tables.trips(spark, tables_dir))
 
 
+def active_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different drivers on each day and in the 7 and 30 days up to it, from stored daily sketches."""
+    return driver_counts.active_drivers(_stored(spark, "daily-drivers", driver_counts.daily_drivers(tables.trips(spark, tables_dir))))
+
+
+def unusual_zone_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a zone had far more or far fewer pickups than usual for that weekday and hour."""
+    return demand.unusual_zone_hours(tables.trips(spark, tables_dir))
+
+
 def quote_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes for the trips of the last delivered file, learned from all files before it."""
     from tripstar.session import new_work_path
@@ -465,6 +485,34 @@ def restate_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restate(stored, merged, tables.redeliveries(spark, tables_dir), new_work_path(spark, "daily-metrics"))
 
 
+def trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every trip with the time it was valid, after two loads of redeliveries."""
+    from tripstar.plans.trip_history import load_versions, read_history, start_history
+    from tripstar.session import new_work_path
+
+    started, root = new_work_path(spark, "history-start"), new_work_path(spark, "history")
+    start_history(tables.trips(spark, tables_dir), started)
+    redelivered = tables.redeliveries(spark, tables_dir)
+    first, last = redelivered.agg(F.min("redelivered_at"), F.max("redelivered_at")).first()
+    if first is not None:
+        early = F.col("redelivered_at") <= F.lit(first + (last - first) / 2).cast("timestamp_ntz")
+        load_versions(spark, redelivered.where(early), 0, started, root)
+        load_versions(spark, redelivered.where(~early), 1, started, root)
+    return read_history(spark, started, root)
+
+
+def maintain_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored trips and revenue per date and zone, after a merge of redeliveries that changed only what they change."""
+    from tripstar.plans.zone_totals import merge_with_totals, read_zone_totals, store_zone_totals
+    from tripstar.session import new_work_path
+    from tripstar.sources.files import table_path
+
+    merged, totals, zone_table = new_work_path(spark, "trips-merged"), new_work_path(spark, "zone-totals"), tables.zones(spark, tables_dir)
+    store_zone_totals(tables.trips(spark, tables_dir), zone_table, totals)
+    merge_with_totals(spark, tables.redeliveries(spark, tables_dir), zone_table, 1, table_path(tables_dir, "trips"), merged, totals)
+    return read_zone_totals(spark, totals)
+
+
 def typed_text_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readable rows of the all-text landing table, typed; the others are quarantined."""
     from tripstar.plans.ingest import type_text_table

@@ -45,16 +45,22 @@ def stream_daily_metrics(spark: SparkSession, landing: str, target: str, checkpo
     query.awaitTermination()
 
 
-def read_daily_metrics(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete daily table written by ``stream_daily_metrics``."""
+def newest_version(spark: SparkSession, target: str, before: int | None = None) -> str | None:
+    """The newest complete version folder under ``target``, optionally of those numbered below ``before``."""
     fs, _ = hadoop_fs(spark, target)
     jvm = spark.sparkContext._jvm
     done = []
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/v*/_SUCCESS")) or []:
         folder = status.getPath().getParent()
         m = _VERSION.match(folder.getName())
-        if m:
+        if m and (before is None or int(m.group(1)) < before):
             done.append((int(m.group(1)), folder.toString()))
-    if not done:
+    return max(done)[1] if done else None
+
+
+def read_daily_metrics(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete daily table written by ``stream_daily_metrics``."""
+    newest = newest_version(spark, target)
+    if newest is None:
         raise FileNotFoundError(f"no complete daily table under {target}")
-    return spark.read.parquet(max(done)[1])
+    return spark.read.parquet(newest)
