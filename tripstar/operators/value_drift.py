@@ -6,13 +6,14 @@ reading their trips again.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Size of a sketch. Shares of values are off by about 0.001 at most.
 SKETCH_SIZE = 4000
-#: Distributions are compared at this many quantiles of either side, and at the largest value.
-STEPS = 1000
+#: Distributions are compared by this many quantiles of either side.
+STEPS = 500
 
 
 def summarize_values(trips: DataFrame, measures: tuple[str, ...] = ("fare_amount", "trip_distance")) -> DataFrame:
@@ -29,17 +30,16 @@ def delivery_drift(summaries: DataFrame) -> DataFrame:
     The drift is the largest difference, over all numbers x, between the share of the file's values up to x
     and that of all files earlier by name; it is NULL if one of the two sides has no values.
     """
-    earlier = Window.partitionBy("measure").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    filled = F.when(F.col("value_count") > 0, F.col("values"))
-    rows = summaries.withColumns({"before": F.kll_merge_agg_double(filled).over(earlier), "n_before": F.sum("value_count").over(earlier)})
-
-    shares = F.array(*(F.lit(k / STEPS) for k in range(STEPS + 1)))
-    points = F.concat(*(F.kll_sketch_get_quantile_double(side, shares) for side in ("values", "before")))
-    gaps = F.transform(
-        F.array(points), lambda x: F.zip_with(F.kll_sketch_get_rank_double("values", x), F.kll_sketch_get_rank_double("before", x), lambda a, b: F.abs(a - b))
-    )
-    return rows.select(
-        "source_file", "measure", "value_count",
-        F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("values", F.lit(0.5))).alias("median"),
-        F.when((F.col("value_count") > 0) & (F.col("n_before") > 0), F.array_max(gaps[0])).alias("drift"),
-    )
+    by_name = Window.partitionBy("measure").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    own = F.when(F.col("value_count") > 0, F.col("values"))
+    rows = summaries.withColumn("values", own).withColumn("earlier", F.kll_merge_agg_double("values").over(by_name))
+
+    # Both sides as equally many quantiles: going up, a value of the file adds a step, an earlier one takes one off.
+    shares = F.lit((np.arange(STEPS) + 0.5) / STEPS)  # one literal: an array of so many would be slow to plan
+    moves = lambda side, step: F.transform(F.kll_sketch_get_quantile_double(side, shares), lambda x: F.struct(x.alias("x"), F.lit(step).alias("step")))
+    steps = F.concat(moves("values", 1), moves("earlier", -1))
+    compared = F.when(F.col("values").isNotNull() & (F.sum("value_count").over(by_name) > 0), steps)
+    rows = rows.withColumn("steps", compared).select("source_file", "measure", "value_count", F.kll_sketch_get_quantile_double("values", F.lit(0.5)).alias("median"), F.inline_outer("steps"))
+    upward = Window.partitionBy("source_file", "measure").orderBy("x").rangeBetween(Window.unboundedPreceding, 0)
+    gaps = rows.withColumn("gap", F.abs(F.sum("step").over(upward)) / STEPS)
+    return gaps.groupBy("source_file", "measure", "value_count", "median").agg(F.max("gap").alias("drift"))

@@ -513,6 +513,16 @@ def maintain_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_zone_totals(spark, totals)
 
 
+def store_fact_by_time_and_zone(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """The trip fact stored in order of zone and day together, read back."""
+    from tripstar.plans.clustered_fact import read_clustered_fact, store_clustered_fact
+    from tripstar.session import new_work_path
+
+    trips, path = tables.trips(spark, tables_dir), new_work_path(spark, "clustered-fact")
+    store_clustered_fact(trips, path, files=1 + trips.count() // rows_per_file)
+    return read_clustered_fact(spark, path)
+
+
 def typed_text_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readable rows of the all-text landing table, typed; the others are quarantined."""
     from tripstar.plans.ingest import type_text_table
