@@ -219,7 +219,8 @@ def test_text_staging_parses_and_rejects_malformed_text(spark):
     staged = cleaning.stg_trips_from_text(spark.createDataFrame([good, good, raw()], RAW_TEXT_SCHEMA)).collect()
     assert len(staged) == 2
     assert staged[0].pickup_time == dt.datetime(2023, 3, 12, 2, 30) and staged[0].dropoff_loc_id == 7
-    for bad in (raw(trip_distance="1,5"), raw(tpep_pickup_datetime="yesterday"), raw(PULocationID="2.5")):
+    for bad in (raw(trip_distance="1,5"), raw(tpep_pickup_datetime="yesterday"), raw(PULocationID="2.5"), raw(tpep_pickup_datetime="2023"),
+                raw(tpep_dropoff_datetime="2023-03-12"), raw(tpep_pickup_datetime="2023-03-12 02:30:00+01:00"), raw(fare_amount="12.5d")):
         df = cleaning.stg_trips_from_text(spark.createDataFrame([bad], RAW_TEXT_SCHEMA))
         try:
             df.collect()

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstar.functions.columns import day_start, duration_minutes
 from tripstar.functions.rules import BASIC_RULES, MART_RULES, STRICT_RULES, all_rules, failed_rule_names, rules
+from tripstar.operators.text_values import read_value, unreadable
 from tripstar.schema import TRIP_COLUMNS, TRIP_TYPES
 
 
@@ -122,24 +124,6 @@ def stg_trips(trips: DataFrame, keep=("driver_id",), carry_row_id: bool = True)
     return clean_strict(trips).select(*lead, *_staged_columns(keep))
 
 
-def _parsed(column: str, kind: str):
-    text = F.when(F.col(column) != F.lit(""), F.col(column))
-    if kind == "timestamp_ntz":
-        return text.try_cast("timestamp_ntz")
-    number = text.try_cast("double")
-    return number.cast("long") if kind == "long" else number
-
-
-def _malformed(column: str, kind: str):
-    text = F.when(F.col(column) != F.lit(""), F.col(column))
-    bad = text.isNotNull() & _parsed(column, kind).isNull()
-    if kind == "long":
-        # Integer columns accept '2' and '2.0' alike; a fraction is malformed.
-        number = text.try_cast("double")
-        bad = bad | (number.isNotNull() & (number != F.floor(number)))
-    return bad
-
-
 def parse_text_trips(raw: DataFrame) -> DataFrame:
     """Type an all-text trip table: '' is NULL, times read 'YYYY-MM-DD HH:MM:SS', numbers read as
     doubles and integer columns accept '2' and '2.0' alike. Unparseable text is an error.
@@ -147,18 +131,11 @@ def parse_text_trips(raw: DataFrame) -> DataFrame:
     Every row is validated in a filter of its own before any cleaning rule can drop it, whatever
     the session's ANSI setting, so a malformed value never turns into a silently rejected NULL.
     """
-    typed = [(c, TRIP_TYPES[c].typeName()) for c in raw.columns if c in TRIP_TYPES and TRIP_TYPES[c].typeName() != "string"]
-    messages = [F.when(_malformed(c, k), F.concat(F.lit(f"{c}='"), F.col(c), F.lit("'"))) for c, k in typed]
-    problem = F.concat_ws(", ", *messages)
-    valid = raw.where(
-        F.when(problem != F.lit(""), F.raise_error(F.concat(F.lit("unparseable trip text: "), problem)).cast("boolean"))
-        .otherwise(F.lit(True))
-    )
-    cols = []
-    for c in raw.columns:
-        kind = TRIP_TYPES[c].typeName() if c in TRIP_TYPES else "string"
-        cols.append((F.when(F.col(c) != F.lit(""), F.col(c)) if kind == "string" else _parsed(c, kind)).alias(c))
-    return valid.select(cols)
+    types = {c: TRIP_TYPES.get(c, T.StringType()) for c in raw.columns}
+    faults = [F.when(unreadable(c, kind), F.concat(F.lit(f"{c}='"), F.col(c), F.lit("'"))) for c, kind in types.items()]
+    problem = F.concat(F.lit("unparseable trip text: "), F.concat_ws(", ", *faults))
+    valid = raw.where(F.when(F.coalesce(*faults).isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(F.lit(True)))
+    return valid.select(*(read_value(c, kind).alias(c) for c, kind in types.items()))
 
 
 def stg_trips_from_text(raw: DataFrame, keep=("driver_id",)) -> DataFrame:

@@ -44,14 +44,18 @@ def read_value(column: str, kind: T.DataType) -> Column:
     return F.when(F.isnan(number) | (F.abs(number) < float("inf")), number)
 
 
+def unreadable(column: str, kind: T.DataType) -> Column:
+    """Whether a text column holds something other than white space that is no value of ``kind``."""
+    return (F.trim(F.col(column)) != "") & read_value(column, kind).isNull()
+
+
 def typed_rows(raw: DataFrame, types: dict[str, T.DataType]) -> tuple[DataFrame, DataFrame]:
     """Split an all-text table into (typed rows, unreadable rows).
 
     Both together have as many rows as ``raw``. Unreadable rows keep their text and name the columns at
     fault in ``unreadable_columns``.
     """
-    blank = lambda c: F.col(c).isNull() | (F.trim(F.col(c)) == "")
-    faults = [F.when(~blank(c) & read_value(c, kind).isNull(), F.lit(c)) for c, kind in types.items() if not isinstance(kind, T.StringType)]
+    faults = [F.when(unreadable(c, kind), F.lit(c)) for c, kind in types.items() if not isinstance(kind, T.StringType)]
     readable = F.coalesce(*faults).isNull()
-    unreadable = raw.where(~readable).withColumn("unreadable_columns", F.filter(F.array(*faults), lambda c: c.isNotNull()))
-    return raw.where(readable).select(*(read_value(c, kind).alias(c) for c, kind in types.items())), unreadable
+    others = raw.where(~readable).withColumn("unreadable_columns", F.filter(F.array(*faults), lambda c: c.isNotNull()))
+    return raw.where(readable).select(*(read_value(c, kind).alias(c) for c, kind in types.items())), others
