@@ -63,6 +63,32 @@ def test_wrappers_and_menus_do_not_hide_the_article(tree, page):
     assert found.count(PROSE.strip()) == 3 and not re.search("Home|News|rights|Imprint|comment", found)
 
 
+BLOG = f"""<body class="single"><div id=page class=site><header class=site-header><a href=/>My notes</a></header>
+<nav><ul><li><a href=1>Home</a><li><a href=2>About</a></ul></nav>
+<div class=entry-content-wrap><header class="entry-header"><h1 class=entry-title>Council votes for bridge</h1></header>
+<p>{PROSE}</p><h2>What comes next</h2><p>{PROSE}</p>
+<ol class=commentlist><li><p>This made-up comment has no links and reads like prose, as most comments do.</p><li><p>Another made-up comment that agrees with it at length, without any link.</p></ol></div>
+<footer class=site-footer>Proudly made by hand</footer></div></body>"""
+NEWS = f"""<body><nav><a href=1>World</a> <a href=2>Sport</a></nav><article><h1>Council votes for bridge</h1><p>{PROSE}</p><p>{PROSE}</p></article>
+<aside><a href=3>Most read</a></aside></body>"""
+ENCYCLOPEDIA = f"""<body><div id=mw-navigation class=navigation><a href=1>Main page</a></div><main id=content><h1>Bridge</h1><p>{PROSE}</p>
+<div id=toc class=toc><h2>Contents</h2><ul><li><a href=#a>History</a><li><a href=#b>Kinds of bridges</a></ul></div>
+<h2>History</h2><p>{PROSE}</p><h2>Kinds</h2><p>{PROSE}</p></main><footer><a href=4>Imprint</a></footer></body>"""
+
+
+@pytest.mark.parametrize(
+    "page, parts",
+    [
+        (BLOG, ["Council votes for bridge", PROSE, "What comes next", PROSE]),
+        (BLOG.replace("header class=\"entry-header\"", "div class=article-header").replace("</h1></header>", "</h1></div>"), ["Council votes for bridge", PROSE, "What comes next", PROSE]),
+        (NEWS, ["Council votes for bridge", PROSE, PROSE]),
+        (ENCYCLOPEDIA, ["Bridge", PROSE, "History", PROSE, "Kinds", PROSE]),
+    ],
+)
+def test_titles_stay_and_comments_go(tree, page, parts):
+    assert main_text(page, tree) == " ".join(p.strip() for p in parts)
+
+
 def test_article_outside_the_only_main_element(tree):
     page = f"{MENU}<article><a href=5>Also new today</a></article><div>{PROSE}</div><div>{PROSE}</div><div>{PROSE}</div><footer>All rights reserved</footer>"
     assert main_text(page, tree) == " ".join([PROSE.strip()] * 3)

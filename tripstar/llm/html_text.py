@@ -35,9 +35,13 @@ _MAIN_TAGS = frozenset("article main".split())
 _OUTER = frozenset("blockquote dd div dl dt h1 h2 h3 h4 h5 h6 hr li ol p pre section table ul".split()) | _SIDE_TAGS | _MAIN_TAGS
 _SIDE_NAMES = frozenset(
     "ad ads advert advertisement alert author-bio banner breadcrumb breadcrumbs byline comment comments consent cookie cookies disqus footer form header links masthead"
-    " menu nav navbar navigation newsletter notice pagination popup promo related respond search share sharing sidebar social sponsor sponsored subscribe tags toolbar widget".split()
+    " menu nav navbar navigation newsletter notice pagination popup promo related respond search share sharing sidebar social sponsor sponsored subscribe tags toc toolbar widget".split()
 )
 _MAIN_NAMES = frozenset("article content entry main post story".split())
+#: With one of these in its name, a header is that of the article.
+_TITLED_NAMES = frozenset("article entry post story".split())
+#: Names such as "commentlist" and "commentbox", but not "commentary".
+_COMMENTS = re.compile(r"comment(?!ary|ator)")
 #: "has-sidebar" tells what an element holds, not what it is.
 _HOLDS = re.compile(r"(?:^|(?<=[-_]))(?:has|with|without|no)[-_].*")
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "side", "main")
@@ -72,8 +76,9 @@ class _Place:
             names = {_HOLDS.sub("", n) for m in _NAMES.finditer(attributes) for x in m.groups() if x for n in x.lower().split()} if attributes else set()
             parts = {w for n in names for w in re.split("[-_]", n)} | names
             # an article's own header holds its title
-            sure = (tag in _SIDE_TAGS and tag != "form" and not (tag == "header" and main)) or not _SIDE_NAMES.isdisjoint(names - {"form"})
-            if not sure and (tag == "form" or not _SIDE_NAMES.isdisjoint(parts)):
+            titles = {"header"} if main or not _TITLED_NAMES.isdisjoint(parts) else set()
+            sure = (tag in _SIDE_TAGS and tag != "form" and tag not in titles) or not _SIDE_NAMES.isdisjoint(names - titles - {"form"})
+            if not sure and (tag == "form" or not _SIDE_NAMES.isdisjoint(parts - titles) or any(map(_COMMENTS.match, parts))):
                 around = (*around, self.entered)
             side = side or sure
             main = main or tag in _MAIN_TAGS or not _MAIN_NAMES.isdisjoint(parts)
