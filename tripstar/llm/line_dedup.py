@@ -2,7 +2,8 @@
 
 The first pass sends only line hashes through the shuffle; texts meet the hashes that they must lose
 in one join at the end, where the remaining lines are put together in their old order. Line hashes
-are 64 bits wide.
+are 64 bits wide. They are stored once, and so are the shared lines: few enough to be broadcast as a rule,
+else a join of two stored tables, in which Spark can split a line that very many documents hold.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.llm.components import stored
 from tripstar.llm.hashing import line_spans, span_hashes, sums_before, text_slices, word_spans
+from tripstar.operators.joins import broadcast_if_small
 
 
 def _line_keys(texts: pa.Array):
@@ -66,7 +69,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = texts.where("doc_id is not null").mapInArrow(lambda b: _long_lines(b, min_chars), "doc_id long, line long").distinct()
+    lines = stored(docs.sparkSession, lines, "lines")
     shared = lines.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
+    shared = broadcast_if_small(stored(docs.sparkSession, shared, "shared-lines"))
     drop = lines.join(shared, "line").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_list("line").alias("drop"))
     return texts.join(drop, "doc_id", "left").mapInArrow(
         lambda b: _without(b, min_chars), "doc_id long, text string, n_lines long, n_dropped long"
