@@ -77,6 +77,15 @@ def dim_time(stg: DataFrame) -> DataFrame:
     return times.select("time_id", *calendar_parts("time_id"))
 
 
+def with_stored_times(rows: DataFrame, dim_time_table: DataFrame) -> DataFrame:
+    """Add ``pickup_time_id`` and ``dropoff_time_id``, the times as the stored dimension has them; a time that it
+    lacks gives NULL, and no row is lost."""
+    for end in ("pickup", "dropoff"):
+        known = dim_time_table.select(F.col("time_id").alias(f"{end}_time_id"))
+        rows = rows.join(known, F.col(f"{end}_time") == F.col(f"{end}_time_id"), "left")
+    return rows
+
+
 def fact_trips(stg: DataFrame, dim_time_table: DataFrame | None = None, keep=()) -> DataFrame:
     """Valid trips numbered ``trip_id`` = 1..N by pickup, dropoff, then the measures.
 
@@ -91,10 +100,7 @@ def fact_trips(stg: DataFrame, dim_time_table: DataFrame | None = None, keep=())
         dropoff_id = F.col("dropoff_time").alias("dropoff_time_id")
         out = numbered
     else:
-        t1 = dim_time_table.select(F.col("time_id").alias("pickup_time_id"))
-        t2 = dim_time_table.select(F.col("time_id").alias("dropoff_time_id"))
-        out = numbered.join(t1, numbered["pickup_time"] == t1["pickup_time_id"], "left")
-        out = out.join(t2, out["dropoff_time"] == t2["dropoff_time_id"], "left")
+        out = with_stored_times(numbered, dim_time_table)
         pickup_id, dropoff_id = F.col("pickup_time_id"), F.col("dropoff_time_id")
     return out.select(
         "trip_id",

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import audit, cleaning, demand, driver_counts, drivers, fares, marts, near_copies, quality, reports, star, value_drift, zones
+from tripstar.operators import audit, cleaning, demand, driver_counts, drivers, fares, fleet, marts, near_copies, quality, reports, star, value_drift, zones
 from tripstar.plans import tables
 
 
@@ -406,6 +406,16 @@ def active_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return driver_counts.active_drivers(_stored(spark, "daily-drivers", driver_counts.daily_drivers(tables.trips(spark, tables_dir))))
 
 
+def daily_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips that ran at the same time on each date, and when."""
+    return fleet.daily_peak_load(tables.trips(spark, tables_dir))
+
+
+def waits_after_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long drivers wait for their next passenger after a dropoff in each zone."""
+    return fleet.waits_after_dropoff(tables.trips(spark, tables_dir))
+
+
 def unusual_zone_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which a zone had far more or far fewer pickups than usual for that weekday and hour."""
     return demand.unusual_zone_hours(tables.trips(spark, tables_dir))
@@ -501,6 +511,23 @@ def trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, started, root)
 
 
+def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue of each delivered file as known at the start of every later month."""
+    from tripstar.plans.trip_history import revenue_as_known as as_known
+
+    return as_known(trip_history(spark, tables_dir))
+
+
+def load_fact_with_stored_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered and redelivered trips with the keys of a time dimension stored from the delivered ones."""
+    times, trips = dim_time(spark, tables_dir), tables.trips(spark, tables_dir)
+    arrived = trips.unionByName(tables.redeliveries(spark, tables_dir).select(*trips.columns))
+    fact = star.with_stored_times(cleaning.stg_trips(arrived, keep=()), times)
+    return fact.select(
+        "source_row_id", "pickup_loc_id", "dropoff_loc_id", "pickup_time_id", "dropoff_time_id", "passenger_count", "trip_distance", "fare_amount", "total_amount"
+    )
+
+
 def maintain_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored trips and revenue per date and zone, after a merge of redeliveries that changed only what they change."""
     from tripstar.plans.zone_totals import merge_with_totals, read_zone_totals, store_zone_totals

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstar.operators.cleaning import clean_strict
+from tripstar.operators.demand import FILE_MONTH
 from tripstar.operators.joins import null_safe_join_condition
 from tripstar.plans.incremental import current_table, merge_months
 from tripstar.schema import TRIP_KEY_COLUMNS, TRIPS_COLUMNS
@@ -61,3 +63,29 @@ def trips_as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
     at = F.lit(moment).cast("timestamp_ntz")
     started, ended = F.col("valid_from") <= at, F.col("valid_to") <= at
     return history.where(F.coalesce(started, F.lit(True)) & ~F.coalesce(ended, F.lit(False))).drop("valid_from", "valid_to")
+
+
+def revenue_as_known(history: DataFrame) -> DataFrame:
+    """Valid trips and revenue of each delivered file as known at the start of every later month.
+
+    Months run from the one after the file's to the one after the latest redelivery. Every version adds its
+    trip at the first of these moments after it became valid and takes it off at the first after its end, so
+    only one row per file and month is summed up over time.
+    """
+    amount = F.col("total_amount").cast("decimal(27,12)")
+    moment = lambda c: F.add_months(F.trunc(c, "month"), 1)
+    change = lambda at, sign: F.struct(at.alias("as_of"), F.lit(sign).cast("long").alias("trips"), (amount * sign).cast("decimal(28,12)").alias("revenue"))
+    start = F.coalesce(moment("valid_from"), F.lit("0001-01-01").cast("date"))
+    changes = clean_strict(history).select("source_file", F.inline(F.array(change(start, 1), change(moment("valid_to"), -1)))).where("as_of is not null")
+
+    last = F.lit(history.agg(F.max(moment("valid_from"))).first()[0]).cast("date")
+    first = F.add_months(F.concat(F.regexp_extract("source_file", FILE_MONTH, 1), F.lit("-01")).try_cast("date"), 1)
+    files = history.where("valid_from is null").select("source_file").distinct().where(first <= last)
+    months = files.select("source_file", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("as_of"))
+    sums = changes.groupBy("source_file", "as_of").agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
+    so_far = Window.partitionBy("source_file").orderBy("as_of")
+    known = sums.join(months.withColumn("reported", F.lit(True)), ["source_file", "as_of"], "full").select(
+        "source_file", "as_of", "reported", F.sum("trips").over(so_far).alias("trips"), F.sum("revenue").over(so_far).alias("revenue")
+    )
+    total = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind)
+    return known.where("reported").select("source_file", F.col("as_of").cast("timestamp_ntz").alias("as_of"), total("trips", "long").alias("total_trips"), total("revenue", "double").alias("total_revenue"))
