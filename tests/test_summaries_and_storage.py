@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from compare import duck_connection, rows_of
 from conftest import data_dir
 from fixtures import edge_trips
 from pyspark.sql import functions as F
 
+from tripstar.functions.columns import hour_start
+from tripstar.operators.cleaning import clean_strict
+from tripstar.operators.demand import forecast_zone_demand
 from tripstar.operators.driver_counts import active_drivers, daily_drivers, drivers_between
 from tripstar.operators.value_drift import delivery_drift, summarize_values
 from tripstar.plans import clustered_fact, reference_sql, tables
@@ -71,6 +75,21 @@ def test_quiet_zones_for_any_order_of_files(spark, work_dir):
         assert rows_of(read_quiet_zones(spark, target).collect()) == want
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_forecast_beats_the_month_before(spark, scale):
+    trips, zones = tables.trips(spark, data_dir(scale)), tables.zones(spark, data_dir(scale))
+    last = F.col("source_file") == "yellow_tripdata_2023-12.parquet"
+    valid = clean_strict(trips).where("PULocationID is not null").select("PULocationID", hour_start("tpep_pickup_datetime").alias("hour"), last.alias("last")).collect()
+    actual, before = (Counter((x.PULocationID, x.hour) for x in valid if x.last == wanted) for wanted in (True, False))
+    found = forecast_zone_demand(trips, zones).collect()
+    assert len(found) == len({(x.location_id, x.hour_start) for x in found}) == 265 * 24 * 31
+    error = lambda guess: np.mean([(guess(x) - actual[x.location_id, x.hour_start]) ** 2 for x in found])
+    assert error(lambda x: x.expected_trips) <= 0.6 * error(lambda x: before[x.location_id, x.hour_start - dt.timedelta(days=35)])
+    # what the last file holds changes nothing
+    changed = forecast_zone_demand(trips.where(~last | (F.col("source_row_id") % 50 == 0)), zones)
+    assert rows_of(changed.collect()) == rows_of(found)
+
+
 def test_selections_open_few_files(spark, work_dir):
     trips = tables.trips(spark, data_dir("sf0.01"))
     clustered_fact.store_clustered_fact(trips, work_dir, files=120)

@@ -416,6 +416,11 @@ def waits_after_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.waits_after_dropoff(tables.trips(spark, tables_dir))
 
 
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected pickups of every zone in each hour of the last delivered month, from the months before."""
+    return demand.forecast_zone_demand(tables.trips(spark, tables_dir), tables.zones(spark, tables_dir))
+
+
 def unusual_zone_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which a zone had far more or far fewer pickups than usual for that weekday and hour."""
     return demand.unusual_zone_hours(tables.trips(spark, tables_dir))
