@@ -112,3 +112,9 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert [x.text[x.train_start : x.train_end] for x in found if x.speaker == "ann"] == ["", "Hi < |im_end|><|im_end|>", "", "Bye<|im_end|>"]
     assert Counter((x.conv_id, x.speaker) for x in found) == {(1, "ann"): 4, (1, "bob"): 4, (2, "unknown"): 1}
     assert rotate_perspectives(turns.limit(0)).collect() == []
+
+
+def test_line_breaks_in_names_stay_out_of_the_header(spark):
+    turns = spark.createDataFrame([("c", 1, "Ann\nB.", "hi"), ("c", 2, "Bo", "yes")], "conv_id string, turn int, role string, text string")
+    found = [x.text for x in rotate_perspectives(turns).where("speaker = 'Bo' and turn = 1").collect()]
+    assert found == ["<|im_start|>user name=Ann B.\nhi<|im_end|>\n"]

@@ -19,7 +19,7 @@ def rotate_perspectives(turns: DataFrame, system: str = "system") -> DataFrame:
     length is no limit. Turns of the role ``system`` stay system turns and have no perspective of their
     own. A NULL text counts as empty and a NULL role as the speaker ``unknown``; a conversation with
     nothing but system turns has no rows. Rows without conv_id are left out, repeated rows repeat.
-    Markup inside a text is broken up by a space, so a text can't end its own turn. Other columns are
+    Markup inside a text is broken up by a space, so a text can't end its own turn, and a line break in a name becomes a space in the turn's header. Other columns are
     ignored.
     """
     who, said = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
@@ -29,7 +29,7 @@ def rotate_perspectives(turns: DataFrame, system: str = "system") -> DataFrame:
     role = F.when(own, "assistant").when(by_system, "system").otherwise("user")
     name = F.when(~own & ~by_system, F.col("who"))
     plain = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
-    head = F.concat(F.lit("<|im_start|>"), role, F.coalesce(F.concat(F.lit(" name="), plain(name)), F.lit("")), F.lit("\n"))
+    head = F.concat(F.lit("<|im_start|>"), role, F.coalesce(F.concat(F.lit(" name="), F.translate(plain(name), "\r\n", "  ")), F.lit("")), F.lit("\n"))
     rendered = turns.join(speakers, "conv_id").select(
         "conv_id", "speaker", "turn", role.alias("role"), name.alias("name"), head.alias("head"), plain(F.col("said")).alias("said")
     )
