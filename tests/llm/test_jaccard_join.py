@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripstar.llm import jaccard_join
 from tripstar.llm.jaccard_join import jaccard_components
@@ -50,15 +51,27 @@ def made_up_texts():
     return [(3 * i, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("tile", [4096, 7])
-def test_components_match_brute_force(spark, monkeypatch, tile):
+@pytest.mark.parametrize(("tile", "representatives"), [(4096, 32), (7, 2), (7, 0)])
+def test_components_match_brute_force(spark, monkeypatch, tile, representatives):
     monkeypatch.setattr(jaccard_join, "TILE", tile)
+    monkeypatch.setattr(jaccard_join, "REPRESENTATIVES", representatives)
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
     found = sorted(tuple(r) for r in jaccard_components(spark, docs).collect())
     assert found == brute_force(rows)
 
 
+def test_linked_members_of_a_large_block_are_not_copied_to_every_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 10)
+    label = F.when(F.col("id") < 2990, 0).otherwise(F.col("id"))
+    members = spark.range(3000).select(F.lit(0).alias("at"), F.lit(7).alias("value"), F.col("id").alias("doc_id"), *(F.lit(0).alias(k) for k in ("key_a", "key_b")), label.alias("label"))
+    dealt = jaccard_join._all_apart(members)
+    assert dealt.count() == 2990 + 10 * 300
+    met = dealt.where("label > 0").select("block", F.col("doc_id").alias("other")).join(dealt, "block").select("other", "doc_id").distinct()
+    assert met.count() == 10 * 3000
+    assert jaccard_join._near_representatives(members).count() < 3000 + 80 * 300
+
+
 def test_low_similarity_links_texts_of_very_different_size(spark):
     words = [f"w{i}" for i in range(79)]
     docs = spark.createDataFrame([(1, " ".join(words[:34]), "x", 1), (2, " ".join(words), "x", 1)], SCHEMA)

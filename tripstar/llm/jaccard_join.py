@@ -25,11 +25,12 @@ from tripstar.operators.joins import broadcast_if_small
 
 #: Children of a tree node.
 FAN_OUT = 8
-#: Larger blocks are dealt out as pairs of tiles of about this many members.
+#: Larger blocks are dealt out in tiles of about this many members.
 TILE = 4096
+#: About so many members of a large block first meet all its others.
+REPRESENTATIVES = 32
 
-#: Hash functions whose blocks are joined together, as [from, to).
-ROUNDS = ((0, 1), (1, 64))
+_MEMBER = ["doc_id", "key_a", "key_b", "label"]
 
 _seeds = np.random.Generator(np.random.PCG64(5)).integers(0, 2**63, (2, 64), dtype=np.uint64)
 _FACTORS, _TERMS = _seeds[0] * np.uint64(2) + np.uint64(1), _seeds[1]
@@ -214,17 +215,43 @@ def _block_links(batches, percent: int):
         yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(other[moved])], ["id", "other"])
 
 
+def _near_representatives(members: DataFrame) -> DataFrame:
+    """Deal each block of more than TILE members out in tiles that all hold the block's representatives."""
+    sizes = members.groupBy("at", "value").agg(F.count("*").alias("n")).where(F.col("n") > TILE)
+    tiles, everywhere = F.ceil(F.col("n") / TILE), F.pmod(F.xxhash64("doc_id", F.lit(1)), "n") < REPRESENTATIVES
+    own = F.pmod(F.xxhash64("doc_id"), tiles)
+    members = members.join(broadcast_if_small(sizes), ["at", "value"])
+    members = members.withColumn("tile", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), tiles - 1)).otherwise(F.array(own))))
+    return members.select(F.xxhash64("at", "value", "tile").alias("block"), *_MEMBER)
+
+
+def _all_apart(members: DataFrame) -> DataFrame:
+    """Deal blocks out so that any two members of different labels meet.
+
+    A block of up to TILE members stays whole, a larger one becomes pairs of tiles. Members of its most
+    common label have nothing to find among themselves and only go where others are, so a block of near
+    copies that are linked already costs a few copies of each member, however large it is.
+    """
+    labels = members.groupBy("at", "value", "label").agg(F.count("*").alias("n"))
+    sizes = labels.groupBy("at", "value").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("top")).where("n > top.n")
+    large, tiles = F.col("n") > TILE, lambda n: F.ceil(n / TILE)
+    sizes = sizes.select(
+        "at", "value", F.when(large, F.col("top.label")).alias("common"),
+        F.when(large, tiles(F.col("n") - F.col("top.n"))).otherwise(1).alias("others"),
+        F.when(large, tiles(F.col("top.n"))).otherwise(0).alias("alike"),
+    )
+    one_of = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(n, F.lit(1)))
+    is_common = F.col("label") == F.col("common")
+    own = F.when(is_common, F.col("others") + one_of(F.col("alike"))).otherwise(one_of(F.col("others")))
+    meets = F.when(is_common, F.col("others")).otherwise(F.col("others") + F.col("alike"))
+    members = members.join(sizes, ["at", "value"]).withColumn("own", own)
+    members = members.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+    return members.select(F.xxhash64("at", "value", F.least("own", "tile"), F.greatest("own", "tile")).alias("block"), *_MEMBER)
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Traverse all blocks of (at, value, doc_id, key_a, key_b, label), large ones as pairs of tiles."""
+    """Traverse all blocks of (block, doc_id, key_a, key_b, label)."""
     key = ["doc_id", "key_a", "key_b"]
-    counts = members.groupBy("at", "value").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    members = (
-        members.join(counts.where("low < high").drop("low", "high"), ["at", "value"])
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(F.xxhash64("at", "value", F.least("own", "tile"), F.greatest("own", "tile")).alias("block"), *key, "label")
-    )
     by_block = lambda df: df.repartition("block").sortWithinPartitions("block")
     hopeful = by_block(members.join(sets.drop("shingles"), key)).select("block", *key, "label", "size", "bitmap")
     hopeful = hopeful.mapInArrow(lambda b: _with_partners(b, percent), members.schema)
@@ -257,16 +284,19 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, percent: int = 80,
     )
     sets = stored(spark, sets, "shingle-sets")
 
-    # Each round joins blocks of further functions; later rounds only look at what is still apart.
+    # Each round joins further blocks and only looks at what is still apart. The first one links most
+    # members of large blocks at little cost.
     found = None
-    for low, high in ROUNDS:
-        now = members.where((F.col("at") >= low) & (F.col("at") < high))
+    for deal, functions_of in ((_near_representatives, "at = 0"), (_all_apart, "at = 0"), (_all_apart, "at > 0")):
+        now = members.where(functions_of)
+        if deal is _near_representatives and now.groupBy("value").count().where(F.col("count") > TILE).isEmpty():
+            continue
         if found is None:
             now = now.withColumn("label", F.col("doc_id"))
         else:
             label = found.select(F.col("id").alias("doc_id"), F.col("component").alias("label"))
             now = now.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        new = _links(now, sets, percent)
+        new = _links(deal(now), sets, percent)
         found = connected_components(spark, new if found is None else found.union(new))
 
     classes = classes.select(*key, F.col("doc_id").alias("id")).join(found, "id", "left")
