@@ -102,17 +102,17 @@ def first_rejection(rules: dict[str, Column], order: list[str]) -> Column:
 
 
 def judge(spark: SparkSession, docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
-    """Measure and judge every text of ``docs``: (doc_id, measures..., base_failed, rejected_by, kept).
+    """Measure and judge every text of ``docs``: (doc_id, measures..., base_failed, kept).
 
-    Other columns than doc_id and text are ignored. ``sample_rows`` bounds the sample that the order of
-    the rules is estimated on. NULL and wordless texts fail the base rule. Repeated rows are judged one
-    by one.
+    Other columns than doc_id and text are ignored. The order of the rules is estimated on about
+    ``sample_rows`` rows drawn from the whole table. NULL and wordless texts fail the base rule. Repeated
+    rows are judged one by one.
     """
-    measured = docs.select("doc_id", "text", text_measures(F.col("text")).alias("m"))
-    rules = default_rules(F.col("text"), F.col("m"))
-    order = rule_order(spark, measured.limit(sample_rows), rules)
-    judged = measured.select(
-        "doc_id", "m", base_failed(F.col("m")).alias("base_failed"),
-        F.when(~base_failed(F.col("m")), first_rejection(rules, order)).alias("rejected_by"),
-    )
-    return judged.select("doc_id", "m.*", "base_failed", "rejected_by", (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"))
+    docs, m = docs.select("doc_id", "text"), F.col("m")
+    measured = lambda rows: rows.withColumn("m", text_measures(F.col("text")))
+    rules = default_rules(F.col("text"), m)
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    order = rule_order(spark, measured(docs.sample(share, seed=0)), rules)
+    kept = F.when(base_failed(m), False).otherwise(first_rejection(rules, order).isNull())
+    judged = measured(docs).select("doc_id", "m", base_failed(m).alias("base_failed"), kept.alias("kept"))
+    return judged.select("doc_id", "m.*", "base_failed", "kept")
