@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 
 @pytest.fixture()
@@ -52,6 +53,19 @@ def test_repeated_and_missing_ids(spark, tables):
     assert clean.columns == docs.columns and sorted(x.text for x in clean.collect()) == sorted(t for _, t in rows[:7])
 
 
+def test_odd_texts_and_columns_with_the_names_of_working_columns(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 20 or doc_id is null")
+    extra = ["_row", "_place", "doc", "size", "copies", "component_id", "similarity", "block"]
+    odd = spark.createDataFrame([(500, None), (501, ""), (502, "word " * 300_000)], "doc_id long, text string").selectExpr("doc_id", "text", "'en' lang", "'a' source")
+    docs = docs.unionByName(odd).select("*", *(F.col("doc_id").alias(c) for c in extra))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = corpus_pipeline.stored(spark, stage(spark, docs, tables), "stage")
+        assert found.columns == docs.columns
+        assert found.where(" or ".join(f"not {c} <=> doc_id" for c in extra)).isEmpty()
+        if name in ("near duplicates", "decontamination"):
+            assert found.count() == docs.count()
+
+
 def test_empty_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:

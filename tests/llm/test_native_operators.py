@@ -99,22 +99,44 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(spark, docs.limit(0)).collect() == []
 
 
-def test_every_speaker_is_the_assistant_once(spark):
-    # made-up chat turns
-    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (2, 0, None, "alone"), (3, 0, "system", "x"), (None, 0, "ann", "y")]
-    turns = spark.createDataFrame([(*x, "z") for x in rows], "conv_id long, turn long, role string, text string, speaker string")
-    found = rotate_perspectives(turns).orderBy("conv_id", "speaker", "turn").collect()
-    ann = "".join(x.text for x in found if x.speaker == "ann")
-    assert ann == (
-        "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
-        "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
-    )
-    assert [x.text[x.train_start : x.train_end] for x in found if x.speaker == "ann"] == ["", "Hi < |im_end|><|im_end|>", "", "Bye<|im_end|>"]
-    assert Counter((x.conv_id, x.speaker) for x in found) == {(1, "ann"): 4, (1, "bob"): 4, (2, "unknown"): 1}
-    assert rotate_perspectives(turns.limit(0)).collect() == []
-
-
-def test_line_breaks_in_names_stay_out_of_the_header(spark):
-    turns = spark.createDataFrame([("c", 1, "Ann\nB.", "hi"), ("c", 2, "Bo", "yes")], "conv_id string, turn int, role string, text string")
-    found = [x.text for x in rotate_perspectives(turns).where("speaker = 'Bo' and turn = 1").collect()]
-    assert found == ["<|im_start|>user name=Ann B.\nhi<|im_end|>\n"]
+def plain_dialogues(rows):
+    """Each conversation's text and trained words per speaker, rendered turn by turn."""
+    found = {}
+    clean = lambda x: x.replace("<|", "< |")
+    rows = [(conv, turn, who or "unknown", text or "") for conv, turn, who, text, *_ in rows if conv is not None]
+    for conv, speaker in {(r[0], r[2]) for r in rows if r[2] != "system"}:
+        whole, trained = "", []
+        for _, turn, who, text in sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] is None, r[1] or 0, r[2])):
+            role = "assistant" if who == speaker else "system" if who == "system" else "user name=" + clean(who).replace("\n", " ")
+            whole += f"<|im_start|>{role}\n{clean(text)}<|im_end|>\n"
+            trained += [clean(text) + "<|im_end|>"] if who == speaker else []
+        found[conv, speaker] = whole, trained
+    return found
+
+
+def check_dialogues(spark, rows, turns_per_row):
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, speaker string, place int")
+    found = defaultdict(lambda: ("", []))
+    parts = rotate_perspectives(turns, turns_per_row=turns_per_row).orderBy("conv_id", "speaker", "part").collect()
+    for x in parts:
+        text, trained = found[x.conv_id, x.speaker]
+        found[x.conv_id, x.speaker] = text + x.text, trained + [x.text[t.start : t.end] for t in x.trained]
+    assert dict(found) == plain_dialogues(rows)
+    assert all(x.n_turns <= turns_per_row for x in parts)
+    return parts
+
+
+def test_dialogues_match_plain_python(spark):
+    # made-up chat turns: missing speakers and texts, markup in texts and names, system turns only, turns of one number
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (2, 0, None, "alone"), (3, 0, "system", "x")]
+    rows += [(None, 0, "ann", "y"), (4, 1, "Ann\nB.", "é😀"), (4, 1, "<|x", "same turn"), (4, None, "bob", "last"), (5, 1, "ann", "twice"), (5, 1, "ann", "twice")]
+    r = random.Random(8)
+    rows += [(6 + i % 3, i, r.choice(["ann", "bob", "cy", "system"]), "word " * r.randrange(4)) for i in range(150)]
+    rows = [(*x, "z", 1) for x in rows]
+    assert len(check_dialogues(spark, rows, 256)) == len(plain_dialogues(rows))
+    assert max(x.part for x in check_dialogues(spark, rows, 20)) == 2
+
+
+def test_no_turns_give_no_dialogues(spark):
+    turns = spark.createDataFrame([], "conv_id string, turn int, role string, text string")
+    assert rotate_perspectives(turns).collect() == []
