@@ -23,14 +23,14 @@ from tripstar.sources.files import table_path
 
 
 def _with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a key of every row by its place in its Parquet file, which stays the same in every scan."""
+    """Rows as (doc, _row), where ``_row`` is a key by the row's place in its Parquet file, the same in every scan."""
     if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
         docs = stored(spark, docs, "rows")
-    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(rows.select("_row").distinct()), "_row", "left_anti").drop("_row")
+    return docs.join(broadcast_if_small(rows.select("_row").distinct()), "_row", "left_anti").select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,10 +42,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that of the smallest doc_id."""
     docs = _with_row_key(spark, docs)
-    groups = jaccard_components(spark, docs.select(F.col("_row").alias("doc_id"), "text"))
+    groups = jaccard_components(spark, docs.select(F.col("_row").alias("doc_id"), "doc.text"))
     groups = stored(spark, groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"), "component_id"), "groups")
     members = groups.union(groups.select("component_id", "component_id").distinct())
-    members = docs.select("_row", "doc_id").join(broadcast_if_small(members), "_row")
+    members = docs.select("_row", "doc.doc_id").join(broadcast_if_small(members), "_row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
     return _without(docs, stored(spark, members.join(first, "_row", "left_anti").select("_row"), "copies"))
 
@@ -53,7 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item or a near copy of one."""
     docs = _with_row_key(spark, docs)
-    leaks = contaminated(docs.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    leaks = contaminated(docs.select(F.col("_row").alias("doc_id"), "doc.text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
     return _without(docs, stored(spark, leaks.select(F.col("doc_id").alias("_row")), "leaks"))
 
 
