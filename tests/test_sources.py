@@ -39,6 +39,30 @@ def test_csv_round_trip_keeps_awkward_values(spark, work_dir):
     assert got[5].s == "," and got[5].x == 1.0e17 and got[5].u == ""
 
 
+def test_large_csv_file_is_read_by_several_tasks(spark, work_dir):
+    # Made-up rows that quote commas and quotes; the second table adds one value with a line break.
+    rows = spark.range(20_000).coalesce(1).selectExpr("id", "concat('a,\"', id, '\" ') as s", "if(id % 3 = 0, null, if(id % 3 = 1, '', 'é')) as u")
+    broken = rows.withColumn("u", F.when(F.col("id") == 7, "two\rlines").otherwise(F.col("u")))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        for name, df, split in (("single", rows, True), ("broken", broken, False)):
+            back = csv_round_trip(df, os.path.join(work_dir, name))
+            assert (back.select(F.spark_partition_id()).distinct().count() > 1) == split
+            _same(back, df)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("values", [["a", None, "", "  ", "b"], ["a", "b"], []])
+def test_csv_of_one_column_keeps_blank_values(spark, work_dir, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    path = os.path.join(work_dir, "csv")
+    write_csv(df, path)
+    kept = [v for v in values if v is not None]  # a lone NULL is an empty line, which is no row
+    assert sorted(r.s for r in load_csv(spark, path, ["s"]).collect()) == sorted(kept)
+
+
 def test_csv_has_no_header(spark, work_dir):
     path = os.path.join(work_dir, "csv")
     write_csv(edge_trips(spark, rows=[1]), path)

@@ -85,13 +85,6 @@ def rejected_rows_by_file(trips: DataFrame) -> DataFrame:
     return out.select("source_file", "rule_set", "original_rows", F.col("rejected_rows").cast("long").alias("rejected_rows"))
 
 
-def parse_timestamps(trips: DataFrame) -> DataFrame:
-    """Both time columns as ``timestamp_ntz``; malformed text is an error."""
-    return trips.withColumns(
-        {c: F.col(c).cast("timestamp_ntz") for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")}
-    )
-
-
 def trip_duration(trips: DataFrame) -> DataFrame:
     """Adds ``trip_duration_minutes``: dropoff minus pickup in fractional, signed minutes."""
     return trips.withColumn(
@@ -179,7 +172,6 @@ __all__ = [
     "clean_strict",
     "cleaning_counts",
     "parse_text_trips",
-    "parse_timestamps",
     "rejected_trips",
     "rules",
     "stg_trips",

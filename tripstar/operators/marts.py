@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.columns import day_start, exact_mean, exact_sum
 from tripstar.functions.rules import MART_RULES, all_rules
+from tripstar.operators.ordering import sort_result
 from tripstar.operators.sequencing import dense_rank_within, sequence_within_group
 from tripstar.schema import VENDOR_ORDER_COLUMNS
 
@@ -31,7 +32,7 @@ def daily_metrics(clean: DataFrame) -> DataFrame:
         exact_mean("trip_distance").alias("avg_trip_distance"),
         exact_mean("fare_amount").alias("avg_fare_amount"),
     )
-    return out.orderBy(F.col("trip_date").asc_nulls_last())
+    return sort_result(out, "trip_date")
 
 
 def mart_input(clean: DataFrame) -> DataFrame:
@@ -122,4 +123,4 @@ def daily_trip_summary(features: DataFrame) -> DataFrame:
         F.count_distinct("vendor_id").alias("unique_vendors"),
         F.max("prev_fare_amount").alias("last_fare_amount"),
     )
-    return out.orderBy(F.col("trip_date").asc_nulls_last())
+    return sort_result(out, "trip_date")

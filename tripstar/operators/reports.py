@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.columns import day_start, exact_mean, hour_start
+from tripstar.operators.ordering import sort_result
 from tripstar.schema import TRIPS_COLUMNS, VENDOR_ORDER_COLUMNS
 
 
 def trips_by_payment_type(clean: DataFrame) -> DataFrame:
     """``total_trips`` per payment type (NULL is a type), largest first."""
     counts = clean.groupBy("payment_type").agg(F.count(F.lit(1)).alias("total_trips"))
-    return counts.orderBy(F.col("total_trips").desc(), F.col("payment_type").asc_nulls_last())
+    return sort_result(counts, "-total_trips", "payment_type")
 
 
 def hourly_avg_distance(clean: DataFrame) -> DataFrame:
     """``avg_dist`` per clock hour of pickup (a timestamp: the same hour of two days is two rows)."""
     hours = clean.groupBy(hour_start("tpep_pickup_datetime").alias("hour"))
-    return hours.agg(exact_mean("trip_distance").alias("avg_dist")).orderBy(F.col("hour").asc_nulls_last())
+    return sort_result(hours.agg(exact_mean("trip_distance").alias("avg_dist")), "hour")
 
 
 def top_tip_per_day(clean: DataFrame) -> DataFrame:
@@ -47,6 +48,4 @@ def peak_hours_by_location(counts: DataFrame) -> DataFrame:
     """For each location id every hour whose count equals the location's maximum (ties kept)."""
     w = Window.partitionBy("zone_id")
     peaks = counts.withColumn("_max", F.max("trip_count").over(w)).where(F.col("trip_count") == F.col("_max"))
-    return peaks.select("zone_id", "hour_of_day", "trip_count").orderBy(
-        F.col("zone_id").asc_nulls_last(), F.col("hour_of_day").asc_nulls_last()
-    )
+    return sort_result(peaks.select("zone_id", "hour_of_day", "trip_count"), "zone_id", "hour_of_day")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators import audit, cleaning, demand, driver_counts, drivers, fares, fleet, marts, near_copies, quality, reports, star, value_drift, zones
+from tripstar.operators.ordering import sort_result
 from tripstar.plans import tables
 
 
@@ -158,7 +159,7 @@ def daily_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_7d_revenue_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily zone revenue with its seven-row rolling mean, sorted by zone and date."""
     rolled = zones.rolling_7d_revenue_by_zone(daily_zone_revenue(spark, tables_dir))
-    return rolled.orderBy(rolled["zone"].asc_nulls_last(), rolled["date"].asc_nulls_last())
+    return sort_result(rolled, "zone", "date")
 
 
 def zone_driver_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +170,7 @@ def zone_driver_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def driver_ranking_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers ranked by revenue within each zone, sorted by zone and rank."""
     ranked = zones.driver_ranking_by_zone(zone_driver_revenue(spark, tables_dir))
-    return ranked.orderBy(ranked["zone"].asc_nulls_last(), ranked["revenue_rank"].asc())
+    return sort_result(ranked, "zone", "revenue_rank")
 
 
 def zone_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +181,7 @@ def zone_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peak_hour_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest hour of each zone, sorted by zone."""
     peaks = zones.peak_hour_by_zone(zone_hour_counts(spark, tables_dir))
-    return peaks.orderBy(peaks["zone"].asc_nulls_last())
+    return sort_result(peaks, "zone")
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +259,7 @@ def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary mart, stored as a table, sorted by day."""
     summary = marts.daily_trip_summary(marts.summary_rows(_mart_rows(spark, tables_dir)))
     stored = _stored(spark, "daily-trip-summary", summary)
-    return stored.orderBy(stored["trip_date"].asc_nulls_last())
+    return sort_result(stored, "trip_date")
 
 
 # Data checks ----------------------------------------------------------------------------------

@@ -34,10 +34,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_COMMON).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
+def _rows_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a row may go on in the next line: then its first line holds an odd number of quotes.
+
+    Blank lines count too, as they are rows of one column that a reader of single lines skips.
+    """
+    unlike_a_row = (F.regexp_count("value", F.lit('"')) % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]*$")
+    return not spark.read.text(path).where(unlike_a_row).isEmpty()
+
+
 def load_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headerless CSV by position into text columns named ``columns``.
 
-    A row with the wrong number of fields is an error (FAILFAST). Quoted fields may span lines.
+    A row with the wrong number of fields is an error (FAILFAST). Quoted fields may span lines; only
+    then is each file read by a single task, otherwise large files are split.
     """
     return (
         spark.read.schema(text_schema(columns))
@@ -45,7 +55,7 @@ def load_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         .option("nullValue", _NULL_MARK)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+        .option("multiLine", _rows_span_lines(spark, path))
         .csv(path)
     )
 
