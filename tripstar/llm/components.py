@@ -32,8 +32,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     ``links`` holds two columns of ids in any order; NULLs and self links are ignored. Alternates the
     two star steps of Kiveris et al. (2014) until every id points at its component's smallest, which
-    takes a number of rounds logarithmic in practice. Hot ids only meet in joins, whose large
-    partitions adaptive execution splits.
+    takes a number of rounds logarithmic in practice. All links of one id meet in a single task of
+    a join, so an id with very many links slows its round down.
     """
     a, b = (F.col(c) for c in links.toDF("a", "b").columns)
     links = links.toDF("a", "b").where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
