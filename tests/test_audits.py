@@ -101,3 +101,15 @@ def test_zone_reports(spark):
 def test_staged_trips_keep_rows_without_a_date(spark):
     staged = stg_yellow_trips(edge_trips(spark, rows=[5, 16]))
     assert _rows(staged, "source_row_id", "trip_date", "fare_amount") == [(16, None, 5.0), (5, dt.datetime(2022, 1, 3), 30.0)]
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped_by_all_columns(spark):
+    first, rows = edge_trips(spark, rows=[1]), None
+    # Hashes skip NULLs, so the first two rows share theirs and are still no copies.
+    for n, (extra, tax) in enumerate([(0.5, None), (None, 0.5), (float("nan"), 1.0), (float("nan"), 1.0), (0.0, 1.0), (-0.0, 1.0)], 1):
+        row = first.withColumns({"source_row_id": F.lit(n).cast("long"), "extra": F.lit(extra).cast("double"), "mta_tax": F.lit(tax).cast("double")})
+        rows = row if rows is None else rows.union(row)
+    found = audit.resent_trip_copies(rows)
+    assert _rows(found) == [(3, 2), (5, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [source_file") < plan.index("Join LeftSemi") < plan.index("Aggregate [_row_hash")

@@ -32,10 +32,16 @@ def resent_trip_copies(trips: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in their file and every trip column (NULL equals NULL, NaN
     equals NaN): ``first_row_id`` = smallest row id, ``copies`` = group size.
 
-    Count and minimum combine partially on every map task, so even a group holding a third of
-    all rows is reduced before the shuffle.
+    Grouping by every column would keep whole rows in memory, nearly one for each trip. So rows are first
+    counted by a hash of their columns, and only those whose hash repeats are compared column by column.
     """
-    groups = trips.groupBy("source_file", *TRIP_COLUMNS).agg(
+    columns = ["source_file", *TRIP_COLUMNS]
+    hashed = trips.withColumn("_row_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2).select("_row_hash")
+    # The trips stream past the few repeated hashes without a sort. Dealt out anew, these leave Spark free to
+    # split the task of a hash that very many rows share.
+    repeated = repeated.hint("rebalance").hint("shuffle_hash")
+    groups = hashed.join(repeated, "_row_hash", "left_semi").groupBy(*columns).agg(
         F.min("source_row_id").alias("first_row_id"), F.count(F.lit(1)).alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select("first_row_id", "copies")
