@@ -13,6 +13,7 @@ from tripstar.plans import ingest
 from tripstar.schema import TRIPS_SCHEMA
 from tripstar.sources.csv_exchange import csv_round_trip, load_csv, write_csv
 from tripstar.sources.files import months_between, scan_directory, scan_month
+from tripstar.sources.sinks import overwrite_months
 
 
 def _same(a, b):
@@ -130,6 +131,17 @@ def test_month_reloads_replace_only_their_month(spark, work_dir):
     assert table.where("source_month = '2022-01'").count() == 4
 
 
+def test_months_are_written_without_a_sort(spark, work_dir):
+    rows = spark.range(40, numPartitions=1).selectExpr("id", "concat('2022-0', id % 3 + 1) AS source_month")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert overwrite_months(rows, work_dir, ["2022-01", "2022-02", "2022-03"]) == {"2022-01": 14, "2022-02": 13, "2022-03": 13}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = next(p for i in reversed(range(runs.size())) if "CollectMetrics" in (p := runs.apply(i).physicalPlanDescription()))
+    assert work_dir in plan and "Sort" not in plan
+
+
 def test_ingest_month_reports_counts(spark, work_dir):
     landing = os.path.join(work_dir, "landing")
     os.makedirs(landing)
