@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tripstar.schema import TRIP_COLUMNS, TRIPS_SCHEMA, ZONES_SCHEMA
 
 NAN = float("nan")
@@ -66,3 +68,9 @@ def edge_trips(spark, rows=None, **overrides):
 
 def edge_zones(spark, extra=()):
     return spark.createDataFrame(list(ZONE_ROWS) + list(extra), ZONES_SCHEMA)
+
+
+def counted(rows, seen):
+    """The same rows; ``seen``, an accumulator, goes up by one whenever a row is read."""
+    keep = F.udf(lambda _: seen.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(keep(F.lit(1)))

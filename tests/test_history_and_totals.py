@@ -7,14 +7,14 @@ import random
 
 from compare import rows_of
 from conftest import data_dir
-from fixtures import edge_trips, edge_zones
+from fixtures import counted, edge_trips, edge_zones
 from pyspark.sql import functions as F
 
 from tripstar.operators.near_copies import near_trip_copies
 from tripstar.plans import tables
 from tripstar.plans.incremental import month_sources, read_merged, upsert_by_key
 from tripstar.plans.trip_history import load_versions, read_history, start_history, trips_as_of
-from tripstar.plans.zone_totals import merge_with_totals, read_zone_totals, store_zone_totals
+from tripstar.plans.zone_totals import TOTALS, merge_with_totals, read_zone_totals, store_zone_totals
 
 
 def _redelivered(spark, *changes):
@@ -94,3 +94,20 @@ def test_totals_follow_corrections(spark, work_dir):
     assert results[:3] == results[3:]
     # the last load of the second run repeats rows merged before, so no month has a version of it
     assert not any("v000000000003" in path for path in month_sources(spark, f"{totals}/daily").values())
+
+
+def test_first_totals_take_one_pass_over_the_trips_each(spark, work_dir):
+    trips, seen = edge_trips(spark), spark.sparkContext.accumulator(0)
+    store_zone_totals(counted(trips, seen), edge_zones(spark, extra=[(2, "North", None, "Yellow")]), f"{work_dir}/totals")
+    assert seen.value == len(TOTALS) * trips.count()
+    # Location 2 has two lookup rows, one without a zone name, and location 9 has none; the trip without a location counts nowhere.
+    found = {(r.date.isoformat(), r.zone): (r.total_trips, r.total_revenue) for r in read_zone_totals(spark, f"{work_dir}/totals").collect()}
+    assert found == {
+        ("2022-01-02", "Alpha"): (2, 36.0), ("2022-01-02", "Beta"): (1, 24.0), ("2022-01-02", None): (1, 24.0), ("2022-01-03", "Alpha"): (1, 12.0),
+        ("2022-01-03", "Beta"): (1, 36.0), ("2022-02-01", "Alpha"): (1, 0.0), ("2022-02-01", None): (1, 9.0),
+    }
+
+
+def test_totals_without_any_valid_trip_are_empty(spark, work_dir):
+    store_zone_totals(edge_trips(spark, rows=[9, 16]), edge_zones(spark), f"{work_dir}/totals")
+    assert all(read_zone_totals(spark, f"{work_dir}/totals", name).isEmpty() for name in TOTALS)

maintain_zone_totals: store the first totals in one pass each

Symptom: storing the first zone totals read and joined all trips six times, twice for each of the three totals.
Evidence: each total first collected the months that it touches and then summed the same trips again; an empty stored table was added in between, which cost a further shuffle of the sums. Over 3 million trips the query read 27.8 million rows and shuffled 918 MB.
Fix: nothing is stored before the first totals, so their sums are written directly; only merges look for the months that change and add to what is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 1151 s, shuffle 6.43 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 4.17 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 7315 -> 5640 s, shuffle 62.18 -> 54.68 GB, spill 1.94 -> 1.81 GB, read 37.19 -> 25.25 GB, longest task 75 -> 77 s, peak JVM execution memory of a task 1342 -> 1745 MB; with hot keys, at 1 GB of input CPU 1272 -> 1097 s, shuffle 6.08 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.09 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -57,20 +57,26 @@ def _read(spark: SparkSession, root: str, name: str, months: set[str] | None = N
     return spark.read.schema(_schema(name)).parquet(*paths) if paths else spark.createDataFrame([], _schema(name))
 
 
+def _write(totals: DataFrame, root: str, name: str, version: int) -> None:
+    by_month = totals.withColumn(MONTH_COLUMN, F.col("month")).hint("rebalance", MONTH_COLUMN)
+    by_month.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(version_path(f"{root}/{name}", version))
+
+
 def _fold(changes: DataFrame, root: str, version: int) -> None:
     """Add changes to the stored totals, as a new version of the months in which any total changes."""
     for name in TOTALS:
         moved = _summed(changes, name).where(" or ".join(f"{c} <> 0" for c in _SUMS))
         months = {r[0] for r in moved.select("month").distinct().collect()}
         # A total without trips stays as a row of zeros, so that a month can lose its last trip.
-        totals = _summed(_read(changes.sparkSession, root, name, months, before=version).unionByName(moved), name)
-        totals = totals.withColumn(MONTH_COLUMN, F.col("month")).hint("rebalance", MONTH_COLUMN)
-        totals.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(version_path(f"{root}/{name}", version))
+        _write(_summed(_read(changes.sparkSession, root, name, months, before=version).unionByName(moved), name), root, name, version)
 
 
 def store_zone_totals(trips: DataFrame, zones: DataFrame, root: str) -> None:
     """Store the totals of all valid trips in the new folder ``root``, as version 0."""
-    _fold(_signed(trips, zones, 1), root, 0)
+    rows = _signed(trips, zones, 1)
+    for name in TOTALS:
+        # Nothing is stored yet that the sums would have to be added to, so each total takes one pass over the trips.
+        _write(_summed(rows, name), root, name, 0)
 
 
 def merge_with_totals(spark: SparkSession, redelivered: DataFrame, zones: DataFrame, version: int, trips: str, merged: str, totals: str) -> None:
