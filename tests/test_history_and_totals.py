@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripstar.operators.near_copies import near_trip_copies
 from tripstar.plans import tables
 from tripstar.plans.incremental import month_sources, read_merged, upsert_by_key
-from tripstar.plans.trip_history import load_versions, read_history, start_history, trips_as_of
+from tripstar.plans.trip_history import add_versions, load_versions, read_history, revenue_as_known, start_history, trips_as_of
 from tripstar.plans.zone_totals import TOTALS, merge_with_totals, read_zone_totals, store_zone_totals
 
 
@@ -56,6 +56,33 @@ def test_past_tables_equal_merges_up_to_that_moment(spark, work_dir):
         assert rows_of(trips_as_of(history, moment).collect()) == rows_of(merged.drop("redelivered_at").collect())
 
 
+def test_a_load_reads_the_history_once_for_each_kind_of_row(spark, work_dir):
+    sent = [(1, 101, 2, 11.0), (1, 102, 5, 12.0), (16, 103, 4, 6.0)]
+    start_history(edge_trips(spark, rows=[1, 2, 16]), f"{work_dir}/start")
+    load_versions(spark, _redelivered(spark, *sent[1:]), 0, f"{work_dir}/start", f"{work_dir}/history")
+    history, seen = read_history(spark, f"{work_dir}/start", f"{work_dir}/history").withColumnRenamed("valid_from", "redelivered_at"), spark.sparkContext.accumulator(0)
+    found = add_versions(counted(history, seen), _redelivered(spark, sent[0])).collect()
+    assert seen.value == 2 * history.count()
+    # an older redelivery that comes later ends the delivered trip earlier, and itself at the newer one; a pickup time is missing in row 16
+    spans = {r.source_row_id: (r.redelivered_at and r.redelivered_at.day, r.valid_to and r.valid_to.day) for r in found}
+    assert spans == {1: (None, 2), 2: (None, None), 16: (None, 4), 101: (2, 5), 102: (5, None), 103: (4, None)}
+
+
+def test_figures_as_known_take_one_pass_over_the_history(spark, work_dir):
+    never, name = F.lit(None).cast("timestamp_ntz"), "yellow_tripdata_2022-{}.parquet".format
+    # a file whose only trip is invalid, one whose name has no month, and one that is only known from a redelivery
+    trips = edge_trips(spark, rows=[1, 2]).unionByName(edge_trips(spark, rows=[9]).withColumn("source_file", F.lit(name("02")))).unionByName(edge_trips(spark, rows=[3]).withColumn("source_file", F.lit("extra.parquet")))
+    start_history(trips, f"{work_dir}/start")
+    sent = _redelivered(spark, (1, 101, 2, 11.0), (2, 102, 3, -1.0)).unionByName(_redelivered(spark, (4, 103, 3, 5.0)).withColumn("source_file", F.lit(name("03"))))
+    load_versions(spark, sent, 0, f"{work_dir}/start", f"{work_dir}/history")
+    history, seen = read_history(spark, f"{work_dir}/start", f"{work_dir}/history"), spark.sparkContext.accumulator(0)
+    found = {(r.source_file, r.as_of.month): (r.total_trips, r.total_revenue) for r in revenue_as_known(counted(history, seen)).collect()}
+    assert seen.value == history.count() == 7
+    assert found == {(name("01"), 2): (2, 36.0), (name("01"), 3): (2, 36.0), (name("01"), 4): (1, 11.0), (name("02"), 3): (0, 0.0), (name("02"), 4): (0, 0.0)}
+    unchanged = trips.withColumns({"valid_from": never, "valid_to": never})
+    assert revenue_as_known(unchanged).isEmpty() and revenue_as_known(unchanged.limit(0)).isEmpty()
+
+
 def test_near_copies_in_a_busy_minute(spark):
     r = random.Random(2)
     start = dt.datetime(1969, 12, 31, 23, 59)

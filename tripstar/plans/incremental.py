revenue_as_known: read the trip history once, and less of it in each load

Symptom: the report read the whole stored history three times, and each load of redelivered trips read it three times more.
Evidence: separate scans looked for the last month, the delivered files and the changes. Each load looked twice for earlier redeliveries, also in the delivered trips, which hold none. Over 3 million trips the query read 42.7 million rows.
Fix: the report notes the last month and the files while it sums up the changes. A load ends delivered trips by the new redeliveries alone, since earlier ones have ended theirs already. Delivered trips are stored without version times, so a search for redeliveries skips them; histories stored with these columns still work.
Effect: at 1 GB of input CPU 1097 -> 871 s, shuffle 6.09 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 4.80 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 503 MB; at 6 GB of input CPU 4017 -> 3968 s, shuffle 39.80 -> 39.75 GB, spill 0.00 -> 0.00 GB, read 51.87 -> 29.95 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1172 -> 844 s, shuffle 6.06 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 4.79 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 503 MB.

@@ -150,14 +150,18 @@ def _month_filter(months):
     return out
 
 
-def current_table(spark: SparkSession, initial_table: str, table_root: str, months: list[str] | None = None, before: int | None = None) -> DataFrame:
+def current_table(
+    spark: SparkSession, initial_table: str, table_root: str, months: list[str] | None = None, before: int | None = None, merged_times=("redelivered_at",)
+) -> DataFrame:
     """The merged table (optionally only ``months``): each rewritten month from its newest
-    version, every other month from the initial table."""
+    version, every other month from the initial table.
+
+    ``merged_times`` are the timestamps that merges add. Where the initial table doesn't store them they
+    are NULL, and a filter for rows that have one doesn't read it."""
     sources = month_sources(spark, table_root, before)
     wanted = None if months is None else set(months)
     initial = spark.read.parquet(initial_table)
-    if "redelivered_at" not in initial.columns:
-        initial = initial.withColumn("redelivered_at", F.lit(None).cast("timestamp_ntz"))
+    initial = initial.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in merged_times if c not in initial.columns})
     columns = initial.columns
     untouched = initial
     if wanted is not None:
@@ -178,15 +182,18 @@ def touched_months(updates: DataFrame) -> list[str]:
     return [r[0] for r in updates.select(pickup_month(updates).alias("m")).distinct().collect()]
 
 
-def merge_months(spark: SparkSession, updates: DataFrame, version: int, initial_table: str, table_root: str, merge=upsert_by_key) -> None:
+def merge_months(
+    spark: SparkSession, updates: DataFrame, version: int, initial_table: str, table_root: str, merge=upsert_by_key, merged_times=("redelivered_at",)
+) -> None:
     """Merge ``updates`` into the months they touch, written as version ``version`` (rewriting
     that version's folder if it exists, so a repeated merge with the same version is idempotent).
 
-    ``merge`` takes the current rows of those months and the updates, and gives the new rows."""
+    ``merge`` takes the current rows of those months and the updates, and gives the new rows.
+    ``merged_times``: see ``current_table``."""
     months = touched_months(updates)
     if not months:
         return
-    current = current_table(spark, initial_table, table_root, months=months, before=version)
+    current = current_table(spark, initial_table, table_root, months=months, before=version, merged_times=merged_times)
     merged = merge(current, updates)
     (
         merged.withColumn(MONTH_COLUMN, pickup_month(merged))
