@@ -68,6 +68,18 @@ def test_a_load_reads_the_history_once_for_each_kind_of_row(spark, work_dir):
     assert spans == {1: (None, 2), 2: (None, None), 16: (None, 4), 101: (2, 5), 102: (5, None), 103: (4, None)}
 
 
+def test_a_history_started_with_version_times_can_be_continued(spark, work_dir):
+    trips, never = edge_trips(spark, rows=[1, 2, 16]), F.lit(None).cast("timestamp_ntz")
+    start_history(trips, f"{work_dir}/start0")
+    trips.withColumns({"redelivered_at": never, "valid_to": never}).write.parquet(f"{work_dir}/start1")
+    found = []
+    for k in (0, 1):
+        for number, load in enumerate([(1, 101, 5, 11.0), (1, 102, 2, 12.0)]):
+            load_versions(spark, _redelivered(spark, load), number, f"{work_dir}/start{k}", f"{work_dir}/history{k}")
+        found.append(rows_of(read_history(spark, f"{work_dir}/start{k}", f"{work_dir}/history{k}").collect()))
+    assert found[0] == found[1] and sum(found[0].values()) == 5
+
+
 def test_figures_as_known_take_one_pass_over_the_history(spark, work_dir):
     never, name = F.lit(None).cast("timestamp_ntz"), "yellow_tripdata_2022-{}.parquet".format
     # a file whose only trip is invalid, one whose name has no month, and one that is only known from a redelivery
